@@ -21,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ludex
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -58,6 +59,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder under the work base for stores reused across runs (model bundles)."""
+    base = spark.conf.get(WORK_DIR_CONF, None)
+    if not base:
+        base = checkpoint_dir(spark).rstrip("/") + "-work"
+    return f"{base.rstrip('/')}/{name}"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of one input table stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
