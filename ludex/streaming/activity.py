@@ -1,11 +1,12 @@
 """Hourly activity of the click stream, exact and idempotent.
 
 Each micro-batch drops redelivered events (within the watermark), appends the events the
-store does not hold yet to an event table partitioned by event hour, and recomputes the
-counts of just the hours the batch touched from the stored events, overwriting those hour
-partitions of the result. Late clicks (up to the 3-day watermark) land in their own hour
-and trigger its recount; a replayed batch finds its events already stored and rewrites
-the same counts.
+store does not hold yet to an event table partitioned by UTC day, and recomputes the
+hourly counts of just the days the batch touched from the stored events, overwriting
+those day partitions of the result. Late clicks (up to the 3-day watermark) land in their
+own day and trigger its recount; a replayed batch finds its events already stored and
+rewrites the same counts. Day partitions keep the number of folders small while a batch
+still rewrites only a few days.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.time import utc_date
 from ludex.sources.fs import has_parquet
 
 LATE_DELAY = "3 days 1 hour"
@@ -21,7 +23,7 @@ HOUR_COLUMNS = ["window_start", "clicks", "games", "players", "rejected"]
 
 def hourly_counts(events: DataFrame) -> DataFrame:
     rejected = ~F.coalesce(F.col("cell").between(0, 8), F.lit(False))
-    return events.groupBy("hour").agg(
+    return events.groupBy("day", "hour").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.countDistinct("game_id").alias("games"),
         F.countDistinct("player_id").alias("players"),
@@ -31,17 +33,17 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 def _batch_writer(spark: SparkSession, events_dir: str, hours_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("hour", F.date_trunc("hour", F.col("ts"))).dropDuplicates(["move_id"])
-        fresh = fresh.select("move_id", "game_id", "player_id", "cell", "ts", "hour").persist()
+        fresh = batch.withColumn("hour", F.date_trunc("hour", F.col("ts"))).withColumn("day", utc_date(F.col("ts")))
+        fresh = fresh.dropDuplicates(["move_id"]).select("move_id", "game_id", "player_id", "cell", "ts", "hour", "day").persist()
         if has_parquet(spark, events_dir):
-            stored = spark.read.parquet(events_dir).select("hour", "move_id")
-            new = fresh.join(stored, ["hour", "move_id"], "left_anti")
+            stored = spark.read.parquet(events_dir).select("day", "move_id")
+            new = fresh.join(stored, ["day", "move_id"], "left_anti")
         else:
             new = fresh
-        new.write.mode("append").partitionBy("hour").parquet(events_dir)
-        touched = fresh.select("hour").distinct()
-        counts = hourly_counts(spark.read.parquet(events_dir).join(touched, "hour", "left_semi"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(hours_dir)
+        new.repartition("day").write.mode("append").partitionBy("day").parquet(events_dir)
+        touched = fresh.select("day").distinct()
+        counts = hourly_counts(spark.read.parquet(events_dir).join(touched, "day", "left_semi"))
+        counts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hours_dir)
         fresh.unpersist()
 
     return write

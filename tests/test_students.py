@@ -114,3 +114,21 @@ def test_classifier_beats_majority(spark, sf01, scratch):
     assert acc > top
     labels = sorted(r.actual for r in pred.select("actual").distinct().collect())
     assert pred.filter(F.col("prediction") != F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("code") + 1)).count() == 0
+
+
+def test_approx_profile_bounds(spark, sf01):
+    df = st.records(spark, sf01)
+    got = {r.column_name: r for r in st.approx_column_profile(spark, sf01).collect()}
+    assert set(got) == set(df.columns)
+    for c in ["age", "score", "school", "student_code"]:
+        ok = ft.present(df, c)
+        exact = df.filter(ok).select(ft.as_text(df, c)).distinct().count()
+        assert abs(got[c].distinct_est - exact) <= 0.05 * exact
+        assert got[c].n_missing == df.filter(~ok).count()
+    vals = sorted(r[0] for r in df.filter(ft.present(df, "score")).select("score").collect())
+    n = len(vals)
+    for q, v in ((0.25, got["score"].q25), (0.5, got["score"].median), (0.75, got["score"].q75)):
+        lo = vals.index(v)
+        hi = n - 1 - vals[::-1].index(v)
+        assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
+    assert got["school"].median is None
