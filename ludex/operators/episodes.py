@@ -52,6 +52,37 @@ def transitions(plies: DataFrame, outcomes: DataFrame, key: str = "after") -> Da
     )
 
 
+def transitions_of_finished(moves: DataFrame, key: str = "after") -> DataFrame:
+    """Transitions from ``finished_moves`` rows (ordered within each game by seq, move_id,
+    which is ply order, so the window reuses the replay's ordering)."""
+    if key not in ("after", "before"):
+        raise ValueError("key must be 'after' or 'before'")
+    state = F.col("board_after") if key == "after" else F.col("board_before")
+    w = Window.partitionBy("game_id").orderBy("seq", "move_id")
+    return (
+        moves.withColumn("state", state)
+        .withColumn("next_state", F.lead("state").over(w))
+        .select(
+            "game_id",
+            F.col("ply").cast("int"),
+            "state",
+            F.col("cell").cast("int").alias("action"),
+            F.col("result").cast("int").alias("reward"),
+            "next_state",
+            "ended_at",
+        )
+    )
+
+
+def state_values_of_finished(moves: DataFrame) -> DataFrame:
+    """State values from ``finished_moves`` rows."""
+    return (
+        moves.filter(F.col("mark") == "O")
+        .groupBy(F.col("board_after").alias("state"))
+        .agg(F.avg(F.col("result").cast("double")).alias("value"), F.count(F.lit(1)).alias("count"))
+    )
+
+
 def scoreboard(outcomes: DataFrame) -> DataFrame:
     """Running X and O wins per player over finished games ordered by (ended_at, game_id).
 

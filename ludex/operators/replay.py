@@ -94,6 +94,24 @@ def classify_clicks(moves: DataFrame) -> DataFrame:
     )
 
 
+def with_game_result(clicks: DataFrame) -> DataFrame:
+    """Add each game's ``game_winner``, O-side ``result`` and ``ended_at`` to its clicks.
+
+    An unordered window over the replay's own partitioning: no join and no new shuffle.
+    """
+    w = Window.partitionBy("game_id")
+    winner = F.max(F.when(F.col("ends_game"), F.col("winner"))).over(w)
+    ended = F.max(F.when(F.col("ends_game"), F.col("ts"))).over(w)
+    return clicks.withColumn("game_winner", winner).withColumn("ended_at", ended).withColumn(
+        "result", o_result(F.col("game_winner")).cast("int")
+    )
+
+
+def finished_moves(clicks: DataFrame) -> DataFrame:
+    """Accepted moves of finished games with the game's result and end time, in one pass."""
+    return with_game_result(clicks).filter(F.col("accepted") & F.col("game_winner").isNotNull())
+
+
 def replay_moves(moves: DataFrame) -> DataFrame:
     """One row per accepted move: game_id, ply, seq, mark, cell, board_before, board_after, ts."""
     return (

@@ -13,8 +13,7 @@ from ludex.functions.time import seconds_between, utc_date, utc_hour_bucket
 from ludex.operators import replay as rp
 from ludex.operators.episodes import legal_moves as expand_legal_moves
 from ludex.operators.episodes import scoreboard as running_scoreboard
-from ludex.operators.episodes import state_values as mean_state_values
-from ludex.operators.episodes import transitions as episode_transitions
+from ludex.operators.episodes import state_values_of_finished, transitions_of_finished
 from ludex.operators.ordered import gap_sessions
 from ludex.session import read_table, work_dir
 from ludex.sources.fs import has_parquet
@@ -112,31 +111,34 @@ def player_results(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _first_cells(clicks: DataFrame, n: int) -> DataFrame:
-    """Per game: the cells of its first n accepted moves in ply order (games with n moves)."""
-    early = clicks.filter(F.col("accepted") & (F.col("ply") <= n))
+def _openings(clicks: DataFrame, n: int) -> DataFrame:
+    """Per game with at least n accepted moves: first_mark, the cells of plies 1..n and the
+    O-side result (null when unfinished). One aggregate over the replay's partitioning."""
+    early = rp.with_game_result(clicks).filter(F.col("accepted") & (F.col("ply") <= n))
     return (
         early.groupBy("game_id")
-        .agg(*[F.max(F.when(F.col("ply") == p, F.col("cell"))).alias(f"c{p}") for p in range(1, n + 1)])
+        .agg(
+            F.min("first_mark").alias("first_mark"),
+            F.max("result").alias("result"),
+            F.max("game_winner").alias("game_winner"),
+            *[F.max(F.when(F.col("ply") == p, F.col("cell"))).alias(f"c{p}") for p in range(1, n + 1)],
+        )
         .filter(F.col(f"c{n}").isNotNull())
     )
 
 
 def opening_cell_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per (first_mark, cell of ply 1) over finished games: games, wins of each side, draws."""
-    clicks = _clicks(spark, folder)
-    games = rp.game_outcomes_from_clicks(clicks).filter(F.col("result").isNotNull())
-    first = _first_cells(clicks, 1)
-    first_won = F.when(F.col("first_mark") == "X", F.col("outcome") == "x_win").otherwise(F.col("outcome") == "o_win")
-    second_won = F.when(F.col("first_mark") == "X", F.col("outcome") == "o_win").otherwise(F.col("outcome") == "x_win")
+    games = _openings(_clicks(spark, folder), 1).filter(F.col("result").isNotNull())
+    first_won = F.col("game_winner") == F.col("first_mark")
+    second_won = F.col("game_winner").isin("X", "O") & (F.col("game_winner") != F.col("first_mark"))
     return (
-        games.join(first, "game_id")
-        .groupBy("first_mark", F.col("c1").cast("int").alias("first_cell"))
+        games.groupBy("first_mark", F.col("c1").cast("int").alias("first_cell"))
         .agg(
             F.count(F.lit(1)).alias("games"),
             F.count_if(first_won).alias("first_wins"),
             F.count_if(second_won).alias("second_wins"),
-            F.count_if(F.col("outcome") == "draw").alias("draws"),
+            F.count_if(F.col("game_winner") == "draw").alias("draws"),
         )
         .withColumn("first_win_rate", F.col("first_wins") / F.col("games"))
     )
@@ -184,13 +186,11 @@ def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_openings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per first_mark, the k most frequent three-move openings with the mean O-side result."""
-    clicks = _clicks(spark, folder)
-    games = rp.game_outcomes_from_clicks(clicks).select("game_id", "first_mark", "result")
-    openings = _first_cells(clicks, 3).select("game_id", F.array("c1", "c2", "c3").cast("array<int>").alias("opening"))
-    counted = (
-        games.join(openings, "game_id")
-        .groupBy("first_mark", "opening")
-        .agg(F.count(F.lit(1)).alias("games"), F.avg(F.col("result").cast("double")).alias("o_result_mean"))
+    openings = _openings(_clicks(spark, folder), 3).select(
+        "first_mark", F.array("c1", "c2", "c3").cast("array<int>").alias("opening"), "result"
+    )
+    counted = openings.groupBy("first_mark", "opening").agg(
+        F.count(F.lit(1)).alias("games"), F.avg(F.col("result").cast("double")).alias("o_result_mean")
     )
     w = Window.partitionBy("first_mark").orderBy(F.desc("games"), F.asc("opening"))
     return (
@@ -211,30 +211,24 @@ def scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     return running_scoreboard(game_outcomes(spark, folder))
 
 
-def _plies_and_outcomes(spark: SparkSession, folder: str):
-    clicks = _clicks(spark, folder)
-    plies = clicks.filter(F.col("accepted")).select("game_id", "ply", "seq", "mark", "cell", "board_before", "board_after", "ts")
-    return plies, rp.game_outcomes_from_clicks(clicks)
+def _finished(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.finished_moves(_clicks(spark, folder))
 
 
 def transitions(spark: SparkSession, folder: str, key: str = "after") -> DataFrame:
     """Learning steps (state, action, final reward, next state) of finished games."""
-    plies, outcomes = _plies_and_outcomes(spark, folder)
-    return episode_transitions(plies, outcomes, key).drop("ended_at")
+    return transitions_of_finished(_finished(spark, folder), key).drop("ended_at")
 
 
 def state_values(spark: SparkSession, folder: str) -> DataFrame:
     """Mean O-side result and visits of every board just after an O move of a finished game."""
-    plies, outcomes = _plies_and_outcomes(spark, folder)
-    return mean_state_values(plies, outcomes)
+    return state_values_of_finished(_finished(spark, folder))
 
 
 def finished_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Per finished game, its accepted cells in play order."""
-    plies, outcomes = _plies_and_outcomes(spark, folder)
-    done = outcomes.filter(F.col("result").isNotNull()).select("game_id")
     return (
-        plies.join(done, "game_id")
+        _finished(spark, folder)
         .groupBy("game_id")
         .agg(F.array_sort(F.collect_list(F.struct("ply", "cell"))).alias("_p"))
         .select("game_id", F.transform("_p", lambda s: s["cell"].cast("int")).alias("pattern"))

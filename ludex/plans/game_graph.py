@@ -54,8 +54,7 @@ def logged_game_graph(clicks: DataFrame):
     distinct logged (board_before, cell, board_after) moves. The ending board of a finished
     game is terminal: +10 O win, -10 X win, 0 draw. O maximizes.
     """
-    outcomes = rp.game_outcomes_from_clicks(clicks).filter(F.col("result").isNotNull()).select("game_id", "result")
-    plies = clicks.filter(F.col("accepted")).join(outcomes, "game_id")
+    plies = rp.finished_moves(clicks)
     src = F.concat(F.col("board_before"), F.col("mark"))
     dst = F.concat(F.col("board_after"), other_mark(F.col("mark")))
     edges = plies.select(src.alias("src"), F.col("cell").cast("int").alias("action"), dst.alias("dst")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.time import utc_date
 from ludex.operators import replay as rp
-from ludex.operators.episodes import merge_state_values, state_values, transitions
+from ludex.operators.episodes import merge_state_values, state_values_of_finished, transitions_of_finished
 from ludex.operators.qlearning import q_learning
 from ludex.operators.values import empty_value_files, greedy_policy as policy_from_q, parse_value_files
 from ludex.session import read_table, work_dir
@@ -21,18 +21,15 @@ Q_SCHEMA = "state string, action int, q double"
 DEFAULT_DAY = datetime.date(2026, 3, 2)
 
 
-def _plies_outcomes(spark: SparkSession, folder: str):
-    clicks = rp.classify_clicks(read_table(spark, folder, "game_moves"))
-    plies = clicks.filter(F.col("accepted")).select("game_id", "ply", "seq", "mark", "cell", "board_before", "board_after", "ts")
-    return plies, rp.game_outcomes_from_clicks(clicks)
+def _finished(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.finished_moves(rp.classify_clicks(read_table(spark, folder, "game_moves")))
 
 
 def learn_position_values(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Learn position values from the log, merge them into the stored values, and save the
     result as a new snapshot plus its JSON object form. Returns the merged table."""
-    plies, outcomes = _plies_outcomes(spark, folder)
     stored = read_table(spark, folder, "value_snapshots")
-    merged = merge_state_values(stored, state_values(plies, outcomes))
+    merged = merge_state_values(stored, state_values_of_finished(_finished(spark, folder)))
     out = store or work_dir(spark, "position_values")
     path = save_snapshot(merged, out)
     result = spark.read.schema(VALUE_SCHEMA).parquet(path)
@@ -45,9 +42,8 @@ def merge_daily_state_values(
 ) -> DataFrame:
     """Upsert one UTC day of finished games (by the day of their last accepted move) into
     the stored position values; untouched states keep their stored row."""
-    plies, outcomes = _plies_outcomes(spark, folder)
-    that_day = outcomes.filter(utc_date(F.col("ended_at")) == F.lit(day))
-    merged = merge_state_values(read_table(spark, folder, "value_snapshots"), state_values(plies, that_day))
+    that_day = _finished(spark, folder).filter(utc_date(F.col("ended_at")) == F.lit(day))
+    merged = merge_state_values(read_table(spark, folder, "value_snapshots"), state_values_of_finished(that_day))
     path = save_snapshot(merged, store or work_dir(spark, "position_values"))
     return spark.read.schema(VALUE_SCHEMA).parquet(path)
 
@@ -62,7 +58,7 @@ def import_value_files(spark: SparkSession, folder: str, report: str | None = No
 
 def greedy_policy(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Best move by stored Q for every board where O moved in the log."""
-    plies, _ = _plies_outcomes(spark, folder)
+    plies = rp.classify_clicks(read_table(spark, folder, "game_moves")).filter(F.col("accepted"))
     positions = plies.filter(F.col("mark") == "O").select(F.col("board_before").alias("state"))
     return policy_from_q(positions, read_table(spark, folder, "q_snapshots"), seed)
 
@@ -73,9 +69,8 @@ def learn_q_table(
     """Q-learning keyed by the board after each move, in game end order, starting from the
     stored Q table (or from the snapshot at ``prior``). Saves the table as a new snapshot
     and returns every stored entry, touched or not."""
-    plies, outcomes = _plies_outcomes(spark, folder)
     start = load_snapshot(spark, prior, Q_SCHEMA) if prior else read_table(spark, folder, "q_snapshots")
-    learned = q_learning(transitions(plies, outcomes, "after"), start)
+    learned = q_learning(transitions_of_finished(_finished(spark, folder), "after"), start)
     path = save_snapshot(learned, store or work_dir(spark, "q_table"))
     return spark.read.schema(Q_SCHEMA).parquet(path)
 
@@ -83,5 +78,4 @@ def learn_q_table(
 def learn_q_table_before(spark: SparkSession, folder: str) -> DataFrame:
     """Q-learning keyed by the board before each move, from an empty table, so the result
     can drive ``greedy_policy``."""
-    plies, outcomes = _plies_outcomes(spark, folder)
-    return q_learning(transitions(plies, outcomes, "before"), None, keep_untouched=False)
+    return q_learning(transitions_of_finished(_finished(spark, folder), "before"), None, keep_untouched=False)
