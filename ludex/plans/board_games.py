@@ -280,3 +280,40 @@ def approx_frequent_states(spark: SparkSession, folder: str, share: float = 0.01
         .filter(F.col("est_count") >= F.lit(share) * F.col("_n"))
         .drop("_n")
     )
+
+
+def move_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between consecutive accepted moves of a game, per (ply, mark): count, mean,
+    approximate median and 90th percentile. Ply 1 has no previous move and is left out.
+
+    Slow or instant replies at a ply point at bots and at confusing positions.
+    """
+    w = Window.partitionBy("game_id").orderBy("seq", "move_id")
+    gaps = (
+        _clicks(spark, folder)
+        .filter(F.col("accepted"))
+        .withColumn("gap_s", seconds_between(F.col("ts"), F.lag("ts").over(w)))
+        .filter(F.col("gap_s").isNotNull())
+    )
+    q = F.percentile_approx("gap_s", [0.5, 0.9], 10000)
+    return gaps.groupBy(F.col("ply").cast("int").alias("ply"), "mark").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("gap_s").alias("mean_s"), q.alias("_q")
+    ).select("ply", "mark", "n", "mean_s", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"))
+
+
+def opening_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """How each first move is answered: per (first_mark, first_cell, reply_cell) over games
+    with at least two accepted moves, the games, and among finished ones the wins of the
+    side that started, of the side that replied, and draws."""
+    games = _openings(_clicks(spark, folder), 2)
+    first_won = F.col("game_winner") == F.col("first_mark")
+    second_won = F.col("game_winner").isin("X", "O") & (F.col("game_winner") != F.col("first_mark"))
+    return games.groupBy(
+        "first_mark", F.col("c1").cast("int").alias("first_cell"), F.col("c2").cast("int").alias("reply_cell")
+    ).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("result").isNotNull()).alias("finished"),
+        F.count_if(first_won).alias("first_wins"),
+        F.count_if(second_won).alias("reply_wins"),
+        F.count_if(F.col("game_winner") == "draw").alias("draws"),
+    )

@@ -193,3 +193,25 @@ FROM plies p JOIN outcomes o USING (game_id)
 WHERE o.result IS NOT NULL AND p.mark = 'O'
 GROUP BY p.board_after
 """
+
+MOVE_RESPONSE_COUNTS_SQL = REPLAY_CTE + """
+, gaps AS (
+  SELECT ply, mark, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY game_id ORDER BY seq, move_id))) / 1e6 AS gap_s
+  FROM plies
+)
+SELECT CAST(ply AS INTEGER) AS ply, mark, count(*) AS n, avg(gap_s) AS mean_s FROM gaps WHERE gap_s IS NOT NULL GROUP BY ply, mark
+"""
+
+OPENING_REPLIES_SQL = REPLAY_CTE + """
+, op AS (
+  SELECT game_id, max(cell) FILTER (WHERE ply = 1) AS c1, max(cell) FILTER (WHERE ply = 2) AS c2
+  FROM plies WHERE ply <= 2 GROUP BY game_id HAVING count(*) = 2
+)
+SELECT o.first_mark, op.c1 AS first_cell, op.c2 AS reply_cell, count(*) AS games,
+       count(*) FILTER (WHERE o.result IS NOT NULL) AS finished,
+       count(*) FILTER (WHERE (o.first_mark = 'X' AND outcome = 'x_win') OR (o.first_mark = 'O' AND outcome = 'o_win')) AS first_wins,
+       count(*) FILTER (WHERE (o.first_mark = 'X' AND outcome = 'o_win') OR (o.first_mark = 'O' AND outcome = 'x_win')) AS reply_wins,
+       count(*) FILTER (WHERE outcome = 'draw') AS draws
+FROM outcomes o JOIN op USING (game_id)
+GROUP BY o.first_mark, op.c1, op.c2
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.time import utc_date
+from ludex.functions.time import MICROS_PER_HOUR, utc_date, utc_hour_bucket
 from ludex.sources.fs import has_parquet
 
 LATE_DELAY = "3 days 1 hour"
@@ -33,7 +33,8 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 def _batch_writer(spark: SparkSession, events_dir: str, hours_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("hour", F.date_trunc("hour", F.col("ts"))).withColumn("day", utc_date(F.col("ts")))
+        hour = F.timestamp_micros(utc_hour_bucket(F.col("ts")) * F.lit(MICROS_PER_HOUR))
+        fresh = batch.withColumn("hour", hour).withColumn("day", utc_date(F.col("ts")))
         fresh = fresh.dropDuplicates(["move_id"]).select("move_id", "game_id", "player_id", "cell", "ts", "hour", "day").persist()
         if has_parquet(spark, events_dir):
             stored = spark.read.parquet(events_dir).select("day", "move_id")

@@ -95,3 +95,13 @@ def test_matches_reference_sql(spark, sf01, name, query):
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name, query):
     folder = f"{data_root}/odd"
     assert_same(getattr(bg, name)(spark, folder), folder, query)
+
+
+def test_opening_replies_matches_reference_sql(spark, sf01):
+    assert_same(bg.opening_replies(spark, sf01), sf01, sql.OPENING_REPLIES_SQL)
+
+
+def test_move_response_times(spark, sf01):
+    got = bg.move_response_times(spark, sf01)
+    assert_same(got.select("ply", "mark", "n", "mean_s"), sf01, sql.MOVE_RESPONSE_COUNTS_SQL)
+    assert got.filter(~((F.col("p50_s") <= F.col("p90_s")) & (F.col("p50_s") >= 0))).count() == 0
