@@ -201,3 +201,34 @@ def principal_lines(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
             break
         done = _cut(done)
     return done.select("root", "value", "line", "end_node", F.size("line").cast("int").alias("length"))
+
+
+def best_moves(
+    nodes: DataFrame,
+    edges: DataFrame,
+    values: DataFrame,
+    learned: DataFrame | None = None,
+    weight: float = 2.0,
+    child_key=None,
+) -> DataFrame:
+    """For each maximizing non-terminal node, the action with the highest
+    ``value(child) + weight * learned(child)`` (learned 0 when absent), ties to the lowest
+    action. ``learned(key, learned)`` is matched on ``child_key(dst)`` (the child's node id
+    by default). Without ``learned`` this is plain minimax."""
+    e = distinct_edges(edges)
+    movers = nodes.filter(F.col("maximize") & F.col("terminal_value").isNull()).select(F.col("node").alias("src"))
+    scored = e.join(movers, "src").join(values.select(F.col("node").alias("dst"), F.col("value").alias("child_value")), "dst")
+    bonus = F.lit(0.0)
+    if learned is not None:
+        key = child_key(F.col("dst")) if child_key is not None else F.col("dst")
+        scored = scored.withColumn("key", key).join(learned.select("key", "learned"), "key", "left")
+        bonus = F.coalesce(F.col("learned"), F.lit(0.0))
+    scored = scored.withColumn("score", F.col("child_value") + F.lit(weight) * bonus)
+    own = values.select(F.col("node").alias("src"), F.col("value").alias("minimax"))
+    w = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("action"))
+    return (
+        scored.join(own, "src")
+        .withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") == 1)
+        .select(F.col("src").alias("node"), F.col("action").cast("int").alias("best_action"), F.col("score").cast("double"), F.col("minimax").cast("int"))
+    )

@@ -3,7 +3,7 @@ positions that the board-game log itself reached."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.board import other_mark
@@ -74,26 +74,8 @@ def best_moves_learned(spark: SparkSession, folder: str, weight: float = LEARNED
     nodes, edges = logged_game_graph(clicks)
     nodes = nodes.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else nodes
     values = gr.backward_induction(nodes, edges)
-    learned = read_table(spark, folder, "value_snapshots").select(F.col("state").alias("child_board"), F.col("value").alias("learned"))
-    o_nodes = nodes.filter(F.col("maximize") & F.col("terminal_value").isNull()).select(F.col("node").alias("src"))
-    child_value = values.select(F.col("node").alias("dst"), F.col("value").alias("child_minimax"))
-    own_value = values.select(F.col("node").alias("src"), F.col("value").alias("minimax"))
-    scored = (
-        edges.join(o_nodes, "src")
-        .join(child_value, "dst")
-        .withColumn("child_board", F.substring(F.col("dst"), 1, 9))
-        .join(learned, "child_board", "left")
-        .withColumn("score", F.col("child_minimax") + F.lit(weight) * F.coalesce(F.col("learned"), F.lit(0.0)))
-        .join(own_value, "src")
-    )
-    w = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("action"))
-    return (
-        scored.withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") == 1)
-        .select(
-            F.substring(F.col("src"), 1, 9).alias("board"),
-            F.col("action").cast("int").alias("best_cell"),
-            F.col("score").cast("double"),
-            F.col("minimax").cast("int"),
-        )
+    learned = read_table(spark, folder, "value_snapshots").select(F.col("state").alias("key"), F.col("value").alias("learned"))
+    best = gr.best_moves(nodes, edges, values, learned, weight, child_key=lambda dst: F.substring(dst, 1, 9))
+    return best.select(
+        F.substring(F.col("node"), 1, 9).alias("board"), F.col("best_action").alias("best_cell"), "score", "minimax"
     )

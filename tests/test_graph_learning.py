@@ -153,3 +153,47 @@ def test_greedy_policy(spark):
     again = {r.state: r.best_cell for r in greedy_policy(positions, q).collect()}
     assert not got["XX--O----"].known and again["XX--O----"] == got["XX--O----"].best_cell
     assert got["XX--O----"].best_cell in (2, 3, 5, 6, 7, 8)
+
+
+def _full_graph(spark):
+    """Every position of noughts and crosses with X to move first, as node and edge tables."""
+    lines = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (2, 4, 6)]
+
+    def winner(b):
+        for a, c, d in lines:
+            if b[a] != "-" and b[a] == b[c] == b[d]:
+                return b[a]
+        return "draw" if "-" not in b else None
+
+    nodes, edges, seen, todo = [], [], set(), ["-" * 9]
+    while todo:
+        b = todo.pop()
+        if b in seen:
+            continue
+        seen.add(b)
+        w = winner(b)
+        mover = "X" if b.count("X") == b.count("O") else "O"
+        nodes.append((b, mover == "O", {"O": 10, "X": -10, "draw": 0}.get(w) if w else None))
+        if w:
+            continue
+        for i in range(9):
+            if b[i] == "-":
+                nb = b[:i] + mover + b[i + 1:]
+                edges.append((b, i, nb))
+                todo.append(nb)
+    n = spark.createDataFrame(nodes, "node string, maximize boolean, terminal_value int")
+    e = spark.createDataFrame(edges, "src string, action int, dst string")
+    return n, e
+
+
+def test_full_game_graph_and_learned_tie_breaks(spark):
+    nodes, edges = _full_graph(spark)
+    assert nodes.count() == 5478 and edges.count() == 16167
+    values = gr.backward_induction(nodes, edges)
+    assert values.filter(F.col("node") == "-" * 9).first().value == 0
+    plain = {r.node: r.best_action for r in gr.best_moves(nodes, edges, values).collect()}
+    assert plain["X--------"] == 4 and plain["XX--O----"] == 2 and plain["----X----"] == 0 and plain["XX-OO---X"] == 2
+    learned = spark.createDataFrame([("--O-X----", 0.5)], "key string, learned double")
+    assert {r.node: r.best_action for r in gr.best_moves(nodes, edges, values, learned).collect()}["----X----"] == 2
+    learned = spark.createDataFrame([("-O--X----", 1.0)], "key string, learned double")
+    assert {r.node: r.best_action for r in gr.best_moves(nodes, edges, values, learned).collect()}["----X----"] == 0
