@@ -10,6 +10,7 @@ from ludex.functions.board import other_mark
 from ludex.operators import graph as gr
 from ludex.operators import replay as rp
 from ludex.session import read_table, work_dir
+from ludex.sources.stores import save_snapshot
 
 TERMINAL_WIN = 10
 LEARNED_WEIGHT = 2.0
@@ -27,8 +28,7 @@ def solve_game_graph(spark: SparkSession, folder: str, out_dir: str | None = Non
     """
     nodes, edges = _graph(spark, folder)
     solved = gr.solve(nodes, edges)
-    path = out_dir or work_dir(spark, "node_values")
-    solved.write.mode("overwrite").parquet(path)
+    path = save_snapshot(solved, out_dir or work_dir(spark, "node_values"))
     return spark.read.parquet(path)
 
 

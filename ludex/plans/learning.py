@@ -52,7 +52,7 @@ def import_value_files(spark: SparkSession, folder: str, report: str | None = No
     """Rows of the stored JSON value files; files that load as empty are written to a
     report table (file_name, reason)."""
     files = read_table(spark, folder, "value_files")
-    empty_value_files(files).write.mode("overwrite").parquet(report or work_dir(spark, "empty_value_files"))
+    save_snapshot(empty_value_files(files), report or work_dir(spark, "empty_value_files"))
     return parse_value_files(files)
 
 

@@ -7,6 +7,8 @@ every role. Reports are computed for all files at once, grouped by ``source_file
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,8 +170,8 @@ def score_student_records(
     b = student_bundle(spark, folder, bundle)
     df = records(spark, folder)
     scored = md.predict(b, df).select("record_id", SOURCE, _actual(df, "score").alias("actual"), "prediction")
-    path = out_dir or work_dir(spark, "scored_students")
-    scored.write.mode("overwrite").partitionBy(SOURCE).parquet(path)
+    path = f"{(out_dir or work_dir(spark, 'scored_students')).rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    scored.write.partitionBy(SOURCE).parquet(path)
     return spark.read.parquet(path).select("record_id", SOURCE, "actual", "prediction")
 
 

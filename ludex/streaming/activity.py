@@ -2,8 +2,8 @@
 
 Each micro-batch drops redelivered events (within the watermark), appends the events the
 store does not hold yet to an event table partitioned by UTC day, and recomputes the
-hourly counts of just the days the batch touched from the stored events, overwriting
-those day partitions of the result. Late clicks (up to the 3-day watermark) land in their
+hourly counts of just the days the batch touched from the stored events, writing them as
+that batch's rows of an upsert log keyed by hour. Late clicks (up to the 3-day watermark) land in their
 own day and trigger its recount; a replayed batch finds its events already stored and
 rewrites the same counts. Day partitions keep the number of folders small while a batch
 still rewrites only a few days.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.time import MICROS_PER_HOUR, utc_date, utc_hour_bucket
 from ludex.sources.fs import has_parquet
+from ludex.streaming.sinks import UpsertLog, write_batch_once
 
 LATE_DELAY = "3 days 1 hour"
 HOUR_COLUMNS = ["window_start", "clicks", "games", "players", "rejected"]
@@ -44,7 +45,7 @@ def _batch_writer(spark: SparkSession, events_dir: str, hours_dir: str):
         new.repartition("day").write.mode("append").partitionBy("day").parquet(events_dir)
         touched = fresh.select("day").distinct()
         counts = hourly_counts(spark.read.parquet(events_dir).join(touched, "day", "left_semi"))
-        counts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hours_dir)
+        write_batch_once(counts, f"{hours_dir}/batch={batch_id}")
         fresh.unpersist()
 
     return write
@@ -61,4 +62,6 @@ def start_hourly_activity(spark: SparkSession, moves: DataFrame, events_dir: str
 
 
 def read_hourly(spark: SparkSession, hours_dir: str) -> DataFrame:
-    return spark.read.parquet(hours_dir).select(F.col("hour").alias("window_start"), "clicks", "games", "players", "rejected")
+    """The newest count of every hour."""
+    current = UpsertLog(hours_dir, ["hour"]).current(spark)
+    return current.select(F.col("hour").alias("window_start"), "clicks", "games", "players", "rejected")
