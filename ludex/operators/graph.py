@@ -47,37 +47,55 @@ def backward_induction(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_
     """Minimax value of every node: terminal nodes keep terminal_value; others take the
     maximum of their children's values when ``maximize`` is true, else the minimum.
 
-    Each round settles the nodes whose children are all settled. A round that settles
-    nothing while nodes remain means a cycle, and raises GraphError.
+    Values propagate from the terminals one frontier at a time: each round joins only the
+    edges into the nodes settled in the previous round, adds their count and extremes to
+    each parent's running tally, and settles the parents whose children are all counted.
+    Over all rounds every edge is joined once. A round that settles nothing while nodes
+    remain means a cycle, and raises GraphError.
     """
     check_solvable(nodes, edges)
     e = distinct_edges(edges).filter(F.col("src").isNotNull())
     inner = nodes.filter(F.col("terminal_value").isNull()).select("node", "maximize")
-    fanout = e.groupBy("src").agg(F.count(F.lit(1)).alias("n_children"))
+    fanout = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
     pending = _cut(
-        inner.join(fanout, inner["node"] == fanout["src"]).select("node", "maximize", "n_children")
+        inner.join(fanout, "node").select(
+            "node", "maximize", "n_children", F.lit(0).cast("long").alias("solved"),
+            F.lit(None).cast("int").alias("hi"), F.lit(None).cast("int").alias("lo"),
+        )
     )
-    values = _cut(nodes.filter(F.col("terminal_value").isNotNull()).select("node", F.col("terminal_value").cast("int").alias("value")))
+    frontier = _cut(nodes.filter(F.col("terminal_value").isNotNull()).select("node", F.col("terminal_value").cast("int").alias("value")))
+    settled = [frontier]
     left = pending.count()
     rounds = 0
     while left:
         rounds += 1
         if rounds > max_rounds:
             raise GraphError("too many rounds; the graph is too deep or cyclic")
-        child = e.join(pending.select(F.col("node").alias("src")), "src").join(
-            values.select(F.col("node").alias("dst"), "value"), "dst"
+        inc = (
+            e.join(frontier.select(F.col("node").alias("dst"), "value"), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.count(F.lit(1)).alias("k"), F.max("value").alias("khi"), F.min("value").alias("klo"))
         )
-        agg = child.groupBy("src").agg(
-            F.count(F.lit(1)).alias("solved"), F.max("value").alias("hi"), F.min("value").alias("lo")
+        tally = pending.join(inc, "node", "left").select(
+            "node",
+            "maximize",
+            "n_children",
+            (F.col("solved") + F.coalesce(F.col("k"), F.lit(0))).alias("solved"),
+            F.greatest("hi", "khi").alias("hi"),
+            F.least("lo", "klo").alias("lo"),
         )
-        ready = pending.join(agg, pending["node"] == agg["src"]).filter(F.col("solved") == F.col("n_children"))
-        new = _cut(ready.select("node", F.when(F.col("maximize"), F.col("hi")).otherwise(F.col("lo")).alias("value")))
-        settled = new.count()
-        if settled == 0:
+        tally = _cut(tally)
+        done = tally.filter(F.col("solved") == F.col("n_children"))
+        frontier = _cut(done.select("node", F.when(F.col("maximize"), F.col("hi")).otherwise(F.col("lo")).alias("value")))
+        count = frontier.count()
+        if count == 0:
             raise GraphError("the graph has a cycle; some nodes can never be valued")
-        values = _cut(values.unionByName(new))
-        pending = _cut(pending.join(new.select("node"), "node", "left_anti"))
-        left -= settled
+        settled.append(frontier)
+        pending = tally.filter(F.col("solved") < F.col("n_children"))
+        left -= count
+    values = settled[0]
+    for part in settled[1:]:
+        values = values.unionByName(part)
     return values
 
 

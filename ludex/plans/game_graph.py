@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ludex.functions.board import other_mark
 from ludex.operators import graph as gr
 from ludex.operators import replay as rp
-from ludex.session import read_table, work_dir
+from ludex.session import checkpoint_dir, read_table, work_dir
 from ludex.sources.stores import save_snapshot
 
 TERMINAL_WIN = 10
@@ -72,7 +72,11 @@ def best_moves_learned(spark: SparkSession, folder: str, weight: float = LEARNED
     has the highest score, ties to the lowest cell."""
     clicks = rp.classify_clicks(read_table(spark, folder, "game_moves"))
     nodes, edges = logged_game_graph(clicks)
-    nodes = nodes.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else nodes
+    checkpoint_dir(spark)
+    # Both tables come from one replay of the log; cut them once so that the solver's
+    # rounds reuse them instead of replaying the log again.
+    nodes = nodes.checkpoint(eager=True)
+    edges = edges.checkpoint(eager=True)
     values = gr.backward_induction(nodes, edges)
     learned = read_table(spark, folder, "value_snapshots").select(F.col("state").alias("key"), F.col("value").alias("learned"))
     best = gr.best_moves(nodes, edges, values, learned, weight, child_key=lambda dst: F.substring(dst, 1, 9))
