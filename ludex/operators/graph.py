@@ -169,24 +169,43 @@ def has_cycle(nodes: DataFrame, edges: DataFrame) -> bool:
 
 
 def validate(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One-row health check of a graph before solving."""
+    """One-row health check of a graph before solving.
+
+    The distinct edges are cut once; node facts come from one aggregate over the nodes
+    joined to their in and out flags, edge facts from small aggregates over the cut edges.
+    """
     spark = nodes.sparkSession
-    e = distinct_edges(edges)
-    into = e.select(F.col("dst").alias("node")).distinct()
-    out_of = e.select(F.col("src").alias("node")).distinct()
-    ends = out_of.union(into).distinct()
+    e = _cut(distinct_edges(edges))
+    out_of = e.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
+    into = e.select(F.col("dst").alias("node")).distinct().withColumn("has_in", F.lit(True))
+    term = F.col("terminal_value").isNotNull()
+    has_out = F.coalesce(F.col("has_out"), F.lit(False))
+    node_facts = (
+        nodes.select("node", "terminal_value")
+        .join(out_of, "node", "left")
+        .join(into, "node", "left")
+        .agg(
+            F.count(F.lit(1)).alias("n_nodes"),
+            F.count_if(F.col("has_in").isNull()).alias("n_roots"),
+            F.count_if(term).alias("n_terminal"),
+            F.count_if(~term & ~has_out).alias("n_unvalued_leaves"),
+            F.count_if(term & has_out).alias("n_terminal_with_children"),
+        )
+        .first()
+    )
+    ends = out_of.select("node").union(into.select("node")).distinct()
     stats = {
-        "n_nodes": nodes.count(),
+        "n_nodes": node_facts["n_nodes"],
         "n_edge_rows": edges.count(),
         "n_edges": e.count(),
-        "n_roots": nodes.select("node").join(into, "node", "left_anti").count(),
-        "n_terminal": nodes.filter(F.col("terminal_value").isNotNull()).count(),
-        "n_unvalued_leaves": nodes.filter(F.col("terminal_value").isNull()).join(out_of, "node", "left_anti").count(),
-        "n_terminal_with_children": nodes.filter(F.col("terminal_value").isNotNull()).join(out_of, "node", "left_semi").count(),
+        "n_roots": node_facts["n_roots"],
+        "n_terminal": node_facts["n_terminal"],
+        "n_unvalued_leaves": node_facts["n_unvalued_leaves"],
+        "n_terminal_with_children": node_facts["n_terminal_with_children"],
         "n_unknown_endpoints": ends.join(nodes.select("node"), "node", "left_anti").count(),
         "n_conflicts": e.groupBy("src", "action").agg(F.countDistinct("dst").alias("k")).filter(F.col("k") > 1).count(),
     }
-    cyc = has_cycle(nodes, edges)
+    cyc = has_cycle(nodes, e)
     schema = ", ".join(f"{k} bigint" for k in stats) + ", has_cycle boolean"
     return spark.createDataFrame([(*stats.values(), cyc)], schema)
 
