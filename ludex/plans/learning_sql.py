@@ -109,3 +109,26 @@ FROM graph_nodes n LEFT JOIN v{layers} v ON v.node = n.node LEFT JOIN best b ON
 
 
 SOLVE_GAME_GRAPH_SQL = _solve_sql()
+
+
+PRINCIPAL_LINES_SQL = SOLVE_GAME_GRAPH_SQL.replace("WITH e AS", "WITH RECURSIVE e AS", 1).replace(
+    "SELECT n.node, CAST(v.value AS INTEGER) AS value, CAST(b.action AS INTEGER) AS best_action\n"
+    "FROM graph_nodes n LEFT JOIN v12 v ON v.node = n.node LEFT JOIN best b ON b.src = n.node",
+    """, choice AS (
+  SELECT src, action, dst FROM (
+    SELECT e.src, e.action, e.dst, row_number() OVER (
+             PARTITION BY e.src ORDER BY CASE WHEN n.maximize THEN -c.value ELSE c.value END, e.action) AS r
+    FROM e JOIN v12 c ON c.node = e.dst JOIN graph_nodes n ON n.node = e.src
+    WHERE n.terminal_value IS NULL
+  ) WHERE r = 1
+),
+roots AS (SELECT node FROM graph_nodes WHERE node NOT IN (SELECT dst FROM e)),
+walk(root, cur, line) AS (
+  SELECT node, node, []::INTEGER[] FROM roots
+  UNION ALL
+  SELECT w.root, c.dst, list_append(w.line, CAST(c.action AS INTEGER)) FROM walk w JOIN choice c ON c.src = w.cur
+)
+SELECT w.root, CAST(v.value AS INTEGER) AS value, w.line, w.cur AS end_node, CAST(len(w.line) AS INTEGER) AS length
+FROM walk w JOIN v12 v ON v.node = w.root
+WHERE w.cur NOT IN (SELECT src FROM choice)""",
+)

@@ -75,3 +75,63 @@ SELECT source_file, count(*) AS n_rows, 'regression' AS task, 'score' AS target,
        bool_or({_ok('score')}) AS has_target
 FROM student_records GROUP BY source_file
 """
+
+
+def _hist_sql(cols) -> str:
+    values = "\nUNION ALL\n".join(
+        f"SELECT source_file, '{c}' AS column_name, CASE WHEN {_ok(c)} THEN CAST({c} AS DOUBLE) END AS x FROM student_records"
+        for c in cols
+    )
+    return f"""
+WITH v AS ({values}),
+st AS (
+  SELECT source_file, column_name,
+         CASE WHEN min(x) IS NULL THEN 0.0 WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN max(x) IS NULL THEN 1.0 WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM v GROUP BY source_file, column_name
+),
+est AS (
+  SELECT v.source_file, v.column_name, v.x, st.lo, st.hi,
+         least(greatest(CAST(floor((v.x - st.lo) * (30.0 / (st.hi - st.lo))) AS INTEGER), 0), 29) AS i
+  FROM v JOIN st USING (source_file, column_name) WHERE v.x IS NOT NULL
+),
+binned AS (
+  SELECT source_file, column_name,
+         CASE WHEN x < i * ((hi - lo) / 30.0) + lo THEN i - 1
+              WHEN i < 29 AND x >= (i + 1) * ((hi - lo) / 30.0) + lo THEN i + 1
+              ELSE i END AS bin
+  FROM est
+),
+counts AS (SELECT source_file, column_name, bin, count(*) AS n FROM binned GROUP BY ALL)
+SELECT st.source_file, st.column_name, CAST(b AS INTEGER) AS bin,
+       b * ((st.hi - st.lo) / 30.0) + st.lo AS lower,
+       CASE WHEN b = 29 THEN st.hi ELSE (b + 1) * ((st.hi - st.lo) / 30.0) + st.lo END AS upper,
+       coalesce(c.n, 0) AS n
+FROM st CROSS JOIN range(0, 30) t(b)
+LEFT JOIN counts c ON c.source_file = st.source_file AND c.column_name = st.column_name AND c.bin = b
+"""
+
+
+HISTOGRAMS_SQL = _hist_sql(["age", "hours_studied", "attendance_pct", "sleep_hours"])
+
+_NUMERIC_FEATURES = ["age", "hours_studied", "attendance_pct", "sleep_hours", "tutoring_sessions"]
+_CATEGORICAL_FEATURES = ["school", "gender", "internet_access", "extracurricular", "parent_education", "enrolled_on"]
+
+ENCODE_FEATURES_SQL = (
+    "WITH train AS (SELECT * FROM student_records WHERE " + _all_ok(FEATURES + ["score"]) + "),\n"
+    + "cats AS (" + "\nUNION ALL\n".join(
+        f"SELECT DISTINCT {k} AS k, '{c}' AS column_name, {_text(c)} AS category FROM train"
+        for k, c in enumerate(_CATEGORICAL_FEATURES)
+    ) + "),\n"
+    + """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY category) - 1 AS r,
+         count(*) OVER (PARTITION BY k) AS m
+  FROM cats
+),
+offs AS (SELECT k, coalesce(sum(m) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+         FROM (SELECT DISTINCT k, m FROM ranked))
+"""
+    + "SELECT * FROM (VALUES " + ", ".join(f"({i}, '{c}', NULL)" for i, c in enumerate(_NUMERIC_FEATURES))
+    + ") AS t(slot, column_name, category)\nUNION ALL\n"
+    + f"SELECT CAST({len(_NUMERIC_FEATURES)} + off + r AS INTEGER) AS slot, column_name, category FROM ranked JOIN offs USING (k)"
+)

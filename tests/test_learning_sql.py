@@ -20,3 +20,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf01, name, job, query):
     assert_same(job(spark, sf01), sf01, query)
+
+
+def test_principal_lines_sql(spark, sf01):
+    assert_same(gg.principal_lines(spark, sf01), sf01, sql.PRINCIPAL_LINES_SQL)

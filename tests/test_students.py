@@ -132,3 +132,8 @@ def test_approx_profile_bounds(spark, sf01):
         hi = n - 1 - vals[::-1].index(v)
         assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
     assert got["school"].median is None
+
+
+@pytest.mark.parametrize("name,query", [("histograms", sql.HISTOGRAMS_SQL), ("encode_features", sql.ENCODE_FEATURES_SQL)])
+def test_more_reference_sql(spark, sf01, name, query):
+    assert_same(getattr(st, name)(spark, sf01), sf01, query)
