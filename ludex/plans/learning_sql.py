@@ -132,3 +132,19 @@ SELECT w.root, CAST(v.value AS INTEGER) AS value, w.line, w.cur AS end_node, CAS
 FROM walk w JOIN v12 v ON v.node = w.root
 WHERE w.cur NOT IN (SELECT src FROM choice)""",
 )
+
+
+VALIDATE_GAME_GRAPH_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src, action, dst FROM graph_edges),
+reach(s, d) AS (SELECT src, dst FROM e UNION SELECT r.s, e.dst FROM reach r JOIN e ON e.src = r.d)
+SELECT (SELECT count(*) FROM graph_nodes) AS n_nodes,
+       (SELECT count(*) FROM graph_edges) AS n_edge_rows,
+       (SELECT count(*) FROM e) AS n_edges,
+       (SELECT count(*) FROM graph_nodes WHERE node NOT IN (SELECT dst FROM e)) AS n_roots,
+       (SELECT count(*) FROM graph_nodes WHERE terminal_value IS NOT NULL) AS n_terminal,
+       (SELECT count(*) FROM graph_nodes WHERE terminal_value IS NULL AND node NOT IN (SELECT src FROM e)) AS n_unvalued_leaves,
+       (SELECT count(*) FROM graph_nodes WHERE terminal_value IS NOT NULL AND node IN (SELECT src FROM e)) AS n_terminal_with_children,
+       (SELECT count(*) FROM (SELECT src AS x FROM e UNION SELECT dst FROM e) WHERE x NOT IN (SELECT node FROM graph_nodes)) AS n_unknown_endpoints,
+       (SELECT count(*) FROM (SELECT src, action FROM e GROUP BY src, action HAVING count(DISTINCT dst) > 1)) AS n_conflicts,
+       EXISTS (SELECT 1 FROM reach WHERE s = d) AS has_cycle
+"""

@@ -24,3 +24,7 @@ def test_matches_reference_sql(spark, sf01, name, job, query):
 
 def test_principal_lines_sql(spark, sf01):
     assert_same(gg.principal_lines(spark, sf01), sf01, sql.PRINCIPAL_LINES_SQL)
+
+
+def test_validate_sql(spark, sf01):
+    assert_same(gg.validate_game_graph(spark, sf01), sf01, sql.VALIDATE_GAME_GRAPH_SQL)
