@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ludex.operators import features as ft
 from ludex.operators import models as md
 from ludex.operators import profile as pf
-from ludex.session import read_table, shared_dir, work_dir
+from ludex.session import dataset_dir, read_table, work_dir
 
 SOURCE = "source_file"
 MODEL_EXCLUDE = ["record_id", "student_code", "remarks", "final_grade", "passed"]
@@ -143,13 +143,13 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_bundle(spark: SparkSession, folder: str, bundle: str | None = None, retrain: bool = False) -> md.Bundle:
     df = records(spark, folder)
-    return md.train_or_load(spark, df, model_roles(df.schema), bundle or shared_dir(spark, "student_model"), retrain)
+    return md.train_or_load(spark, df, model_roles(df.schema), bundle or dataset_dir(spark, "student_model", folder), retrain)
 
 
 def class_bundle(spark: SparkSession, folder: str, bundle: str | None = None, retrain: bool = False) -> md.Bundle:
     df = records(spark, folder)
     roles = _with_target(model_roles(df.schema), CLASS_TARGET)
-    path = bundle or shared_dir(spark, "grade_model")
+    path = bundle or dataset_dir(spark, "grade_model", folder)
     return md.train_or_load(spark, df, roles, path, retrain, task="classification")
 
 

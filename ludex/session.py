@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,6 +68,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def dataset_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """A stable store folder for one input dataset: reused by later runs over ``folder``,
+    never by runs over other data."""
+    digest = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return shared_dir(spark, f"{name}-{digest}")
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of one input table stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
