@@ -41,14 +41,6 @@ def board_from_masks(x_mask: Column, o_mask: Column) -> Column:
     return F.concat(*cells)
 
 
-def mark_mask(board: Column, mark: str) -> Column:
-    """Mask of the cells of a board string holding ``mark``."""
-    return reduce(
-        lambda a, b: a + b,
-        [F.when(F.substring(board, i + 1, 1) == F.lit(mark), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(9)],
-    )
-
-
 def other_mark(mark: Column) -> Column:
     return F.when(mark == F.lit("X"), F.lit("O")).otherwise(F.lit("X"))
 
@@ -63,14 +55,6 @@ def empty_cells(board: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.lit(8)), lambda i: F.substring(board, i + 1, 1) == F.lit(BLANK))
 
 
-def board_winner(board: Column) -> Column:
-    """'X' or 'O' when that mark holds a line, else null (X tested first)."""
-    return (
-        F.when(has_line(mark_mask(board, "X")), F.lit("X"))
-        .when(has_line(mark_mask(board, "O")), F.lit("O"))
-    )
-
-
 def o_result(winner: Column) -> Column:
     """Result from O's side: +1 O win, -1 X win, 0 draw; null when the game did not end."""
     return (

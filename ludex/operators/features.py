@@ -139,10 +139,6 @@ def distinct_counts(df: DataFrame, candidates: Sequence[str], masks: dict[str, C
     )
 
 
-def task_for(dtype: T.DataType, n_distinct: int) -> str:
-    return "regression" if is_numeric(dtype) and n_distinct >= REGRESSION_MIN_DISTINCT else "classification"
-
-
 def task_column(numeric_target: bool, n_distinct: Column) -> Column:
     if not numeric_target:
         return F.lit("classification")

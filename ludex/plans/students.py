@@ -48,7 +48,7 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
 def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: rows and rows usable for training. Fails when no row is complete."""
     df = records(spark, folder)
-    counts = ft.complete_counts(df, model_roles(df.schema), SOURCE).withColumnRenamed("n_complete", "n_complete")
+    counts = ft.complete_counts(df, model_roles(df.schema), SOURCE)
     counts = counts.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else counts.cache()
     if (counts.agg(F.sum("n_complete")).first()[0] or 0) == 0:
         raise ValueError("no complete row in the table")

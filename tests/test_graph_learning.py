@@ -197,3 +197,14 @@ def test_full_game_graph_and_learned_tie_breaks(spark):
     assert {r.node: r.best_action for r in gr.best_moves(nodes, edges, values, learned).collect()}["----X----"] == 2
     learned = spark.createDataFrame([("-O--X----", 1.0)], "key string, learned double")
     assert {r.node: r.best_action for r in gr.best_moves(nodes, edges, values, learned).collect()}["----X----"] == 0
+
+
+def test_value_json_round_trip(spark, scratch):
+    from ludex.sources.stores import read_value_json, write_value_json
+
+    values = spark.createDataFrame(
+        [("X--O-----", 0.0, 2), ("XX-OOO--X", 1.0, 1), ("---------", -0.25, 40)], "state string, value double, count bigint"
+    )
+    write_value_json(values, f"{scratch}/json")
+    back = parse_value_files(read_value_json(spark, f"{scratch}/json"))
+    assert sorted((r.state, r.value, r["count"]) for r in back.collect()) == sorted(tuple(r) for r in values.collect())
