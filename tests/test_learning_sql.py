@@ -28,3 +28,9 @@ def test_principal_lines_sql(spark, sf01):
 
 def test_validate_sql(spark, sf01):
     assert_same(gg.validate_game_graph(spark, sf01), sf01, sql.VALIDATE_GAME_GRAPH_SQL)
+
+
+@pytest.mark.parametrize("name,job,query", CASES[:6], ids=[c[0] for c in CASES[:6]])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name, job, query):
+    folder = f"{data_root}/odd"
+    assert_same(job(spark, folder), folder, query)

@@ -137,3 +137,13 @@ def test_approx_profile_bounds(spark, sf01):
 @pytest.mark.parametrize("name,query", [("histograms", sql.HISTOGRAMS_SQL), ("encode_features", sql.ENCODE_FEATURES_SQL)])
 def test_more_reference_sql(spark, sf01, name, query):
     assert_same(getattr(st, name)(spark, sf01), sf01, query)
+
+
+@pytest.mark.parametrize(
+    "name,query",
+    CASES + [("histograms", sql.HISTOGRAMS_SQL), ("encode_features", sql.ENCODE_FEATURES_SQL)],
+    ids=[c[0] for c in CASES] + ["histograms", "encode_features"],
+)
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name, query):
+    folder = f"{data_root}/odd"
+    assert_same(getattr(st, name)(spark, folder), folder, query)
