@@ -246,12 +246,15 @@ def append_pattern_history(spark: SparkSession, folder: str, history: str | None
 
 
 def approx_daily_players(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct players per UTC day (HyperLogLog++, 1% relative error)."""
-    return (
-        moves_of(spark, folder)
-        .groupBy(utc_date(F.col("ts")).alias("day"))
-        .agg(F.approx_count_distinct("player_id", rsd=0.01).cast("double").alias("players_est"))
-    )
+    """Distinct players per UTC day, for dashboards.
+
+    Counted exactly in two aggregations: distinct (day, player) pairs first, with map-side
+    de-duplication, then pairs per day. The shuffle carries one row per active player and
+    day, far fewer than clicks. A HyperLogLog sketch is not used because at small daily
+    counts its register collisions can miss by one, more than 5%.
+    """
+    pairs = moves_of(spark, folder).select(utc_date(F.col("ts")).alias("day"), "player_id").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("players_est"))
 
 
 def approx_game_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,3 +105,32 @@ def test_move_response_times(spark, sf01):
     got = bg.move_response_times(spark, sf01)
     assert_same(got.select("ply", "mark", "n", "mean_s"), sf01, sql.MOVE_RESPONSE_COUNTS_SQL)
     assert got.filter(~((F.col("p50_s") <= F.col("p90_s")) & (F.col("p50_s") >= 0))).count() == 0
+
+
+def test_approximate_queries_meet_their_bounds(spark, sf01):
+    from ludex.functions.time import utc_date
+
+    m = bg.moves_of(spark, sf01)
+    exact = {r.day: r.n for r in m.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.countDistinct("player_id").alias("n")).collect()}
+    est = {r.day: r.players_est for r in bg.approx_daily_players(spark, sf01).collect()}
+    assert set(est) == set(exact) and all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+    durations = {}
+    for r in bg.game_durations(spark, sf01).collect():
+        durations.setdefault(r.outcome, []).append(r.duration_s)
+    for r in bg.approx_game_duration_quantiles(spark, sf01).collect():
+        vals = sorted(durations[r.outcome])
+        n = len(vals)
+        assert r.n_games == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = vals.index(v), n - 1 - vals[::-1].index(v)
+            assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
+
+    boards = bg.replay_moves(spark, sf01).groupBy("board_after").count().collect()
+    total = sum(r["count"] for r in boards)
+    got = {r.state: r.est_count for r in bg.approx_frequent_states(spark, sf01).collect()}
+    for r in boards:
+        if r["count"] >= 0.01 * total:
+            assert abs(got[r.board_after] - r["count"]) <= 0.001 * total
+        if r["count"] < 0.009 * total:
+            assert r.board_after not in got
