@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ludex
     )
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that functions which run
+    in Python there can be imported even where the package isn't installed."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _shipped:
+        package = Path(__file__).resolve().parent
+        if package.is_dir():
+            sc.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp(prefix='ludex-')}/ludex", "zip", package.parent, package.name))
+        _shipped.add(sc.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
