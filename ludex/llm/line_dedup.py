@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.session import work_dir
+from ludex.session import checkpoint_dir, work_dir
 
 EDITS = 2
 MIN_LENGTH = 20
@@ -120,6 +120,7 @@ def first_lines(docs: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGT
     texts have no lines here.
     """
     spark = docs.sparkSession
+    checkpoint_dir(spark)
     path = work_dir(spark, "lines")
     texts = lines(docs).groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     texts.withColumn("id", F.xxhash64("first")).write.option("compression", "zstd").parquet(path)
