@@ -27,6 +27,9 @@ from ludex.llm.text_arrays import ngrams, totals, word_hashes
 from ludex.session import checkpoint_dir, ship_package
 
 GROUP_BYTES = 16 << 20
+#: Bits of an n-gram's hash. Shorter hashes are less to move; with ten trillion different n-grams
+#: about one in 7,000 would still share its hash with another.
+HASH_BITS = 56
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -42,6 +45,7 @@ def unpack(data: pa.Scalar) -> np.ndarray:
 def _exploded(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of the texts, and the index of each one's last word."""
     grams, starts = ngrams(words, offsets, n)
+    grams = grams >> np.uint64(64 - HASH_BITS)
     last = np.arange(len(grams)) + np.repeat(offsets[:-1] - starts[:-1], np.diff(starts)) + n - 1
     return grams, last
 
@@ -53,7 +57,7 @@ def _ask(order: int, shards: int):
         rows = {"n": [], "shard": [], "group": [], "grams": [], "counts": []}
         for n in range(1, order + 1):
             grams, counts = np.unique(_exploded(words, offsets, n)[0], return_counts=True)
-            edges = np.array([-(-(s << 64) // shards) for s in range(1, shards)], np.uint64)
+            edges = np.array([-(-(s << HASH_BITS) // shards) for s in range(1, shards)], np.uint64)
             cuts = [0, *np.searchsorted(grams, edges), len(grams)]
             for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
