@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.session import checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 2
 ROWS_PER_SLOT = 100_000
@@ -92,22 +94,18 @@ def plan(docs: DataFrame, schedules: Sequence[Sequence[float]], total: float = 1
     """
     added = ("size", "source_size", "target", "positions")
     docs = docs.drop(*added)
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    light = docs.select("source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    counted = light.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows")).cache()
-    slots = max(1, -(-(counted.agg(F.max("_rows")).first()[0] or 0) // ROWS_PER_SLOT) * 16)
-    per_source = targets(counted, schedules, total)
+    checkpoint_dir(docs.sparkSession)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
     # A source's running total runs inside slots of the drawn order, on top of the sums of earlier slots.
+    slots = -(-docs.count() // ROWS_PER_SLOT) * 4 or 1
     order = F.xxhash64("doc_id", F.length("text"), F.lit(seed))
-    drawn = lambda df: df.withColumn("_order", order).withColumn("_slot", F.pmod("_order", F.lit(slots)))
-    sums = drawn(docs.select("doc_id", "source", "text")).select(
-        "source", "_slot", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size")
-    )
-    sums = sums.groupBy("source", "_slot").agg(F.sum("size").alias("_sum"))
+    rows = docs.withColumn("size", size).withColumn("_order", order).withColumn("_slot", F.pmod("_order", F.lit(slots)))
+    sums = rows.groupBy("source", "_slot").agg(F.sum("size").alias("_sum")).checkpoint()
+    per_source = targets(sums.groupBy("source").agg(F.sum("_sum").alias("source_size")), schedules, total)
     earlier = F.coalesce(F.sum("_sum").over(_before("_slot", by=["source"])), F.lit(0))
     slot_starts = sums.select(F.col("source").alias("_source"), F.col("_slot").alias("_of"), earlier.alias("_earlier"))
-    rows = drawn(sized).join(slot_starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slot") == F.col("_of"))).drop("_source", "_of")
+    rows = rows.join(slot_starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slot") == F.col("_of"))).drop("_source", "_of")
     wide = per_source.withColumnRenamed("source", "_source")
     rows = rows.join(wide, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     inside = F.coalesce(F.sum("size").over(_before("_order", "doc_id", by=["source", "_slot"])), F.lit(0))

@@ -23,8 +23,9 @@ from ludex.llm.text_arrays import slices
 from ludex.session import ship_package
 
 END_ID = 1
-SLICE_BYTES = 16 << 20
-KNOWN_WORDS = 1_500_000
+SLICE_BYTES = 8 << 20
+KNOWN_WORDS = 500_000
+WORDS_AT_ONCE = 4_000
 #: Parquet settings: version 2 pages have delta coding; sizes are in bytes and rows.
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -55,8 +56,8 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         starts, ids = [np.zeros(1, np.int64)], []
-        for at in range(0, len(texts), 20_000):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + 20_000], add_special_tokens=False)]
+        for at in range(0, len(texts), WORDS_AT_ONCE):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + WORDS_AT_ONCE], add_special_tokens=False)]
             starts.append(starts[-1][-1] + np.cumsum([len(e) for e in encoded]))
             ids.append(np.fromiter((i for e in encoded for i in e), np.int32))
         return np.concatenate(starts).astype(np.int64), np.concatenate([np.zeros(0, np.int32), *ids])
