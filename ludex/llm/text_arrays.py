@@ -37,6 +37,7 @@ def slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[
             end = max(at + 1, int(np.searchsorted(sizes, before + limit, "right")))
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()  # workers live on after a task
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from ludex.session import ship_package
 
 END_ID = 1
 SLICE_BYTES = 8 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 4_000
 #: Parquet settings: version 2 pages have delta coding; sizes are in bytes and rows.
 LAYOUT = {
