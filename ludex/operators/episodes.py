@@ -83,6 +83,27 @@ def state_values_of_finished(moves: DataFrame) -> DataFrame:
     )
 
 
+def win_streaks(outcomes: DataFrame) -> DataFrame:
+    """Longest run of consecutive wins per player and side over finished games in order of
+    (ended_at, game_id): player_id, side ('X' or 'O'), longest_streak (0 without a win).
+
+    Games between two that a side didn't win share the running count of such games. The count
+    is split by the hour of ended_at, like the scoreboard's.
+    """
+    done = outcomes.filter(F.col("result").isNotNull())
+    sides = F.explode(F.array(F.struct(F.lit("X").alias("side"), F.lit(-1).alias("win")), F.struct(F.lit("O").alias("side"), F.lit(1).alias("win"))))
+    games = done.select("player_id", "game_id", "ended_at", "result", sides.alias("s")).select(
+        F.struct("player_id", "s.side").alias("who"),
+        "game_id",
+        "ended_at",
+        (F.col("result") != F.col("s.win")).cast("long").alias("other"),
+        utc_hour_bucket(F.col("ended_at")).alias("_hour"),
+    )
+    run = running_sums(games, "who", "_hour", ["ended_at", "game_id"], ["other"])
+    streaks = run.groupBy("who", "other_running").agg(F.count_if(F.col("other") == 0).alias("n"))
+    return streaks.groupBy("who").agg(F.max("n").alias("longest_streak")).select("who.player_id", "who.side", "longest_streak")
+
+
 def scoreboard(outcomes: DataFrame) -> DataFrame:
     """Running X and O wins per player over finished games ordered by (ended_at, game_id).
 
@@ -114,9 +135,14 @@ def state_values(plies: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def merge_state_values(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold new (state, value, count) rows into stored ones by count-weighted mean."""
-    both = stored.select("state", "value", "count").unionByName(new.select("state", "value", "count"))
-    return both.groupBy("state").agg(
-        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("value"),
-        F.sum("count").cast("long").alias("count"),
+    """Fold new (state, value, count) rows, one for each state, into stored ones by count-weighted
+    mean. A stored state without new counts keeps its row as it is."""
+    more = new.select("state", F.col("value").alias("_value"), F.col("count").alias("_count"))
+    count = F.coalesce("count", F.lit(0)) + F.col("_count")
+    mean = (F.coalesce(F.col("value") * F.col("count"), F.lit(0.0)) + F.col("_value") * F.col("_count")) / count
+    touched = F.coalesce(F.col("_count") > 0, F.lit(False))
+    return stored.select("state", "value", "count").join(more, "state", "full_outer").select(
+        "state",
+        F.when(touched, mean).otherwise(F.col("value")).alias("value"),
+        F.when(touched, count).otherwise(F.col("count")).cast("long").alias("count"),
     )

@@ -43,18 +43,18 @@ def check_solvable(nodes: DataFrame, edges: DataFrame) -> None:
         raise GraphError("a non-terminal node has no children and cannot be valued")
 
 
-def backward_induction(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def backward_induction(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Minimax value of every node: terminal nodes keep terminal_value; others take the
     maximum of their children's values when ``maximize`` is true, else the minimum.
 
     Values propagate from the terminals one frontier at a time: each round joins only the
     edges into the nodes settled in the previous round, adds their count and extremes to
     each parent's running tally, and settles the parents whose children are all counted.
-    Over all rounds every edge is joined once. A round that settles nothing while nodes
+    Distinct edges are stored once, and no round reads the edge table again. A round that settles nothing while nodes
     remain means a cycle, and raises GraphError.
     """
     check_solvable(nodes, edges)
-    e = distinct_edges(edges).filter(F.col("src").isNotNull())
+    e = _cut(distinct_edges(edges).filter(F.col("src").isNotNull()))
     inner = nodes.filter(F.col("terminal_value").isNull()).select("node", "maximize")
     fanout = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
     pending = _cut(
@@ -66,11 +66,7 @@ def backward_induction(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_
     frontier = _cut(nodes.filter(F.col("terminal_value").isNotNull()).select("node", F.col("terminal_value").cast("int").alias("value")))
     settled = [frontier]
     left = pending.count()
-    rounds = 0
     while left:
-        rounds += 1
-        if rounds > max_rounds:
-            raise GraphError("too many rounds; the graph is too deep or cyclic")
         inc = (
             e.join(frontier.select(F.col("node").alias("dst"), "value"), "dst")
             .groupBy(F.col("src").alias("node"))
@@ -127,7 +123,7 @@ def solve(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Fewest edges from any root (a node without incoming edges) to every node, by
     breadth-first rounds; null for nodes no root reaches. Adds parent and child counts."""
-    e = distinct_edges(edges)
+    e = _cut(distinct_edges(edges))
     roots = nodes.select("node").join(e.select(F.col("dst").alias("node")).distinct(), "node", "left_anti")
     seen = _cut(roots.withColumn("depth", F.lit(0)))
     frontier = seen
@@ -210,7 +206,7 @@ def validate(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return spark.createDataFrame([(*stats.values(), cyc)], schema)
 
 
-def principal_lines(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def principal_lines(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """From every root, the line of play when both sides follow minimax, to a terminal."""
     values = backward_induction(nodes, edges)
     best = _cut(best_actions(nodes, edges, values).select("node", "action", "dst"))
@@ -221,11 +217,7 @@ def principal_lines(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
         .select(F.col("node").alias("root"), F.col("value").cast("int"), F.col("node").alias("at"), F.array().cast("array<int>").alias("line"))
     )
     done = None
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise GraphError("line too long; the graph is too deep or cyclic")
         nxt = walk.join(best, walk["at"] == best["node"], "left")
         finished = nxt.filter(F.col("action").isNull()).select("root", "value", "line", F.col("at").alias("end_node"))
         done = finished if done is None else done.unionByName(finished)

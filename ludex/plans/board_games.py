@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ludex.functions.time import seconds_between, utc_date, utc_hour_bucket
 from ludex.operators import replay as rp
 from ludex.operators.episodes import legal_moves as expand_legal_moves
-from ludex.operators.episodes import scoreboard as running_scoreboard
+from ludex.operators.episodes import scoreboard as running_scoreboard, win_streaks
 from ludex.operators.episodes import state_values_of_finished, transitions_of_finished
 from ludex.operators.ordered import gap_sessions
 from ludex.session import read_table, work_dir
@@ -21,6 +21,9 @@ from ludex.sources.fs import has_parquet
 MOVE_COLUMNS = ["move_id", "game_id", "player_id", "seq", "cell", "first_mark", "ts", "received_at", "client"]
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
+#: A sketch of 2 to this many registers is within 2% and nearly exact for small counts.
+SKETCH_BITS = 14
+
 
 def moves_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "game_moves")
@@ -44,9 +47,9 @@ def ingest_move_log(spark: SparkSession, folder: str, out_dir: str | None = None
     """Land the click log as a clean event table partitioned by UTC day of ts.
 
     Redelivered copies are dropped; clicks with a null or off-board cell go to a quarantine
-    table with a reason. Both tables take only events they do not already hold (joined on
-    day and move_id, so the existing side is pruned to the days in the batch), which makes a
-    rerun over the same input a no-op. Returns the clean table.
+    table with a reason. Both tables take only events that they don't hold yet, so a rerun over
+    the same input adds nothing; only the days of the input are read from them. Returns the
+    clean table.
     """
     out = out_dir or work_dir(spark, "ingest_move_log")
     clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
@@ -56,12 +59,14 @@ def ingest_move_log(spark: SparkSession, folder: str, out_dir: str | None = None
     bad = events.filter(~F.coalesce(on_board, F.lit(False))).withColumn(
         "reason", F.when(F.col("cell").isNull(), "null_cell").otherwise("off_board")
     )
+    days = None
     for df, path in ((clean, clean_path), (bad, quarantine_path)):
         if has_parquet(spark, path):
-            have = spark.read.parquet(path).select("day", "move_id")
+            days = days or [r.day for r in events.select("day").distinct().collect()]
+            have = spark.read.schema(df.schema).parquet(path).where(F.col("day").isin(days)).select("day", "move_id")
             df = df.join(have, ["day", "move_id"], "left_anti")
         df.write.mode("append").partitionBy("day").parquet(path)
-    return spark.read.parquet(clean_path).select(*MOVE_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(clean_path).select(*MOVE_COLUMNS)
 
 
 def move_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +216,11 @@ def scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     return running_scoreboard(game_outcomes(spark, folder))
 
 
+def player_win_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of consecutive won games per player and side."""
+    return win_streaks(game_outcomes(spark, folder))
+
+
 def _finished(spark: SparkSession, folder: str) -> DataFrame:
     return rp.finished_moves(_clicks(spark, folder))
 
@@ -246,15 +256,9 @@ def append_pattern_history(spark: SparkSession, folder: str, history: str | None
 
 
 def approx_daily_players(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct players per UTC day, for dashboards.
-
-    Counted exactly in two aggregations: distinct (day, player) pairs first, with map-side
-    de-duplication, then pairs per day. The shuffle carries one row per active player and
-    day, far fewer than clicks. A HyperLogLog sketch is not used because at small daily
-    counts its register collisions can miss by one, more than 5%.
-    """
-    pairs = moves_of(spark, folder).select(utc_date(F.col("ts")).alias("day"), "player_id").distinct()
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("players_est"))
+    """Approximate number of distinct players per UTC day, from one sketch for each day."""
+    players = F.hll_sketch_estimate(F.hll_sketch_agg("player_id", SKETCH_BITS)).cast("double")
+    return moves_of(spark, folder).groupBy(utc_date(F.col("ts")).alias("day")).agg(players.alias("players_est"))
 
 
 def approx_game_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

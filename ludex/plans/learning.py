@@ -42,7 +42,10 @@ def merge_daily_state_values(
 ) -> DataFrame:
     """Upsert one UTC day of finished games (by the day of their last accepted move) into
     the stored position values; untouched states keep their stored row."""
-    that_day = _finished(spark, folder).filter(utc_date(F.col("ended_at")) == F.lit(day))
+    moves = read_table(spark, folder, "game_moves")
+    games = moves.filter(utc_date(F.col("ts")) == F.lit(day)).select("game_id").distinct()
+    finished = rp.finished_moves(rp.classify_clicks(moves.join(games, "game_id", "left_semi")))
+    that_day = finished.filter(utc_date(F.col("ended_at")) == F.lit(day))
     merged = merge_state_values(read_table(spark, folder, "value_snapshots"), state_values_of_finished(that_day))
     path = save_snapshot(merged, store or work_dir(spark, "position_values"))
     return spark.read.schema(VALUE_SCHEMA).parquet(path)

@@ -172,7 +172,7 @@ def score_student_records(
     scored = md.predict(b, df).select("record_id", SOURCE, _actual(df, "score").alias("actual"), "prediction")
     path = f"{(out_dir or work_dir(spark, 'scored_students')).rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     scored.write.partitionBy(SOURCE).parquet(path)
-    return spark.read.parquet(path).select("record_id", SOURCE, "actual", "prediction")
+    return spark.read.schema(scored.schema).parquet(path).select("record_id", SOURCE, "actual", "prediction")
 
 
 def train_regressor(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:

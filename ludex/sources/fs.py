@@ -16,6 +16,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a written Parquet table (its commit marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

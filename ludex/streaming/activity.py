@@ -37,14 +37,14 @@ def _batch_writer(spark: SparkSession, events_dir: str, hours_dir: str):
         hour = F.timestamp_micros(utc_hour_bucket(F.col("ts")) * F.lit(MICROS_PER_HOUR))
         fresh = batch.withColumn("hour", hour).withColumn("day", utc_date(F.col("ts")))
         fresh = fresh.dropDuplicates(["move_id"]).select("move_id", "game_id", "player_id", "cell", "ts", "hour", "day").persist()
+        touched = F.col("day").isin([r.day for r in fresh.select("day").distinct().collect()])  # a list of days prunes partitions
         if has_parquet(spark, events_dir):
-            stored = spark.read.parquet(events_dir).select("day", "move_id")
+            stored = spark.read.parquet(events_dir).where(touched).select("day", "move_id")
             new = fresh.join(stored, ["day", "move_id"], "left_anti")
         else:
             new = fresh
-        new.repartition("day").write.mode("append").partitionBy("day").parquet(events_dir)
-        touched = fresh.select("day").distinct()
-        counts = hourly_counts(spark.read.parquet(events_dir).join(touched, "day", "left_semi"))
+        new.repartition("day", F.pmod(F.xxhash64("move_id"), F.lit(16))).write.mode("append").partitionBy("day").parquet(events_dir)
+        counts = hourly_counts(spark.read.parquet(events_dir).where(touched))
         write_batch_once(counts, f"{hours_dir}/batch={batch_id}")
         fresh.unpersist()
 
