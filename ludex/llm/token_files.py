@@ -98,7 +98,8 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def encode(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``n_tokens`` and ``ids``, the end id included.
+    """``docs`` with ``text`` replaced by ``n_tokens`` and ``ids``, the end id included, and by
+    ``offset``, the number of ids in earlier rows of the same partition.
 
     ``tokenizer`` is the path of a tokenizers file on the driver; a null text counts as empty
     and so has the end id alone.
@@ -106,28 +107,31 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    keep = [c for c in docs.columns if c not in ("text", "n_tokens", "ids")]
+    keep = [c for c in docs.columns if c not in ("text", "offset", "n_tokens", "ids")]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _encoders:  # a worker goes on to other tasks and keeps the words it knows
             _encoders[tokenizer] = WordEncoder(definition.value)
+        before = 0
         for part in slices(batches, limit=SLICE_BYTES):
             starts, ids = _encoders[tokenizer].encode(part["text"])
             ids = np.insert(ids, starts[1:], end_id)
             starts = starts + np.arange(len(starts))
             lists = pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(np.diff(starts)), lists], [*keep, "n_tokens", "ids"])
+            columns = [*(part[c] for c in keep), pa.array(before + starts[:-1]), pa.array(np.diff(starts)), lists]
+            before += int(starts[-1])
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "offset", "n_tokens", "ids"])
 
     docs = docs.select(*keep, "text")
-    return docs.mapInArrow(add, wider(docs.drop("text").schema, "n_tokens long, ids array<int>"))
+    return docs.mapInArrow(add, wider(docs.drop("text").schema, "offset long, n_tokens long, ids array<int>"))
 
 
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Tokenize ``docs`` and write them to the new folder ``path`` in ``doc_id`` order, null first.
 
     Texts are dealt out by ``doc_id`` before they are tokenized, so each is encoded once. All
-    other columns are kept as metadata; ``n_tokens`` and ``ids`` take the place of any so named.
+    other columns are kept as metadata; ``offset``, ``n_tokens`` and ``ids`` take the place of any so named.
     """
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encode(ordered, tokenizer, end_id).write.options(**LAYOUT).parquet(path)
@@ -140,14 +144,12 @@ def read(spark: SparkSession, path: str, columns: Sequence[str] = ("doc_id", "n_
     """
     rows = spark.read.parquet(path)
     if "start" in columns:
-        place = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-        files = spark.read.parquet(path).select("n_tokens", F.col("_metadata.file_name").alias("_file")).groupBy("_file").agg(F.sum("n_tokens").alias("_sum"))
+        name = F.col("_metadata.file_name").alias("_file")
+        files = rows.select("offset", "n_tokens", name).groupBy("_file").agg(F.sum("n_tokens").alias("_sum"), F.min("offset").alias("_first"))
         before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
-        files = files.select("_file", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-        inside = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-        sums = place.select("_file", "_row", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)).alias("_inside"))
-        sums = sums.join(files, "_file").select("_file", "_row", (F.col("_before") + F.col("_inside")).alias("start"))
-        rows = place.drop("start").join(sums, ["_file", "_row"])
+        files = files.select("_file", (F.coalesce(F.sum("_sum").over(before), F.lit(0)) - F.col("_first")).alias("_before"))
+        # Some bytes for each file, less than the driver's own list of them.
+        rows = rows.select("*", name).drop("start").join(F.broadcast(files), "_file").withColumn("start", F.col("_before") + F.col("offset"))
     if first is not None:
         rows = rows.where(F.col("doc_id") >= first)
     if last is not None:
