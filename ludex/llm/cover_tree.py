@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with two cover trees.
 
 Queries and data are both indexed: a node covers its points within a radius, its children within
-half of it. The inner product of any query and any vector below a pair of nodes has an upper
+smaller ones. The inner product of any query and any vector below a pair of nodes has an upper
 bound from the centres and radii; a pair whose bound is below the worst k-th score among the
 node's queries is pruned with all that lies below it. Components are whole numbers, so scores
 are exact.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ludex.session import ship_package
 
 BLOCK_QUERIES = 20_000
-LEAF = 64
+LEAF = 512
 FAN_OUT = 32
 NONE = np.iinfo(np.int64).min
 
@@ -52,24 +52,31 @@ class CoverTree:
 def build(ids: np.ndarray, points: np.ndarray) -> CoverTree:
     """Index ``points`` (whole numbers as doubles, one row each)."""
     order = np.arange(len(ids))
+    squares = np.einsum("ij,ij->i", points, points)
 
     def cover(start: int, end: int, center: np.ndarray) -> Node:
         mine = order[start:end]
-        away = np.linalg.norm(points[mine] - center, axis=1)
-        node = Node(start, end, center, float(away.max(initial=0)))
-        if end - start <= LEAF or not node.radius:
+        held = points[mine]
+        node = Node(start, end, center, float(np.linalg.norm(held - center, axis=1).max(initial=0)))
+        if end - start <= LEAF:
             return node
-        nearest, of, centers = away, np.zeros(len(mine), np.int64), [center]
-        while nearest.max() > node.radius / 2 and len(centers) < FAN_OUT:  # the farthest point becomes a centre
-            centers.append(points[mine[nearest.argmax()]])
-            away = np.linalg.norm(points[mine] - centers[-1], axis=1)
-            of[away < nearest] = len(centers) - 1
-            nearest = np.minimum(nearest, away)
-        order[start:end] = mine[np.argsort(of, kind="stable")]
+
+        def away(c: np.ndarray) -> np.ndarray:  # squared distances
+            return squares[mine] - 2 * (held @ c) + c @ c
+
+        nearest, of, centers = away(center), np.zeros(len(mine), np.int64), [center]
+        most = min(FAN_OUT, 2 * len(mine) // LEAF)
+        while nearest.max() > node.radius**2 / 4 and len(centers) < most:  # the farthest point becomes a centre
+            centers.append(held[nearest.argmax()])
+            distance = away(centers[-1])
+            of[distance < nearest] = len(centers) - 1
+            nearest = np.minimum(nearest, distance)
+        order[start:end] = mine[np.lexsort((nearest, of))]
         ends = start + np.cumsum(np.bincount(of, minlength=len(centers)))
         for a, b, c in zip([start, *ends], ends, centers):
-            if b > a:
-                node.children.append(cover(int(a), int(b), c) if b - a < end - start else Node(int(a), int(b), c, float(nearest.max())))
+            # A child with most of the points is cut into the nearer and the farther half, which bounds the depth.
+            cuts = [a, (a + b) // 2, b] if 2 * (b - a) > end - start else [a, b]
+            node.children += [cover(int(x), int(y), c) for x, y in zip(cuts, cuts[1:]) if y > x]
         return node
 
     root = cover(0, len(ids), points.mean(axis=0) if len(ids) else np.zeros(points.shape[1]))
@@ -85,23 +92,28 @@ class Best:
 
     def add(self, rows: slice, scores: np.ndarray, ids: np.ndarray) -> None:
         k = self.scores.shape[1]
-        worst = self.scores[rows, -1]
-        row, column = np.nonzero(scores >= worst[:, None])
+        hits = scores >= self.scores[rows, -1:]
+        if scores.shape[1] > k and np.count_nonzero(hits) > 4 * k * len(scores):
+            hits &= scores >= np.partition(scores, -k, axis=1)[:, -k:].min(axis=1, keepdims=True)
+        row, column = np.nonzero(hits)
         if not len(row):
             return
-        n = len(worst)
-        of = np.concatenate([np.repeat(np.arange(n), k), row])
-        score = np.concatenate([self.scores[rows].ravel(), scores[row, column]])
-        vec = np.concatenate([self.ids[rows].ravel(), ids[column]])
-        order = np.lexsort((vec, -score.astype(np.float64) if abs(score[score > NONE]).max(initial=0) < 2**53 else ~score, of))
-        first = np.searchsorted(of[order], np.arange(n))
+        changed, row = np.unique(row, return_inverse=True)
+        at = rows.start + changed
+        of = np.concatenate([np.repeat(np.arange(len(at)), k), row])
+        score = np.concatenate([self.scores[at].ravel(), scores[changed[row], column].astype(np.int64)])
+        vec = np.concatenate([self.ids[at].ravel(), ids[column]])
+        order = np.lexsort((vec, ~score, of))
+        first = np.searchsorted(of[order], np.arange(len(at)))
         top = order[first[:, None] + np.arange(k)]
-        self.scores[rows], self.ids[rows] = score[top], vec[top]
+        self.scores[at], self.ids[at] = score[top], vec[top]
 
 
 def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     """Improve ``best`` (rows in the order of ``queries``) by the vectors of ``data``, each but the query's own."""
-    exact = np.abs(queries.points).max(initial=0) * np.abs(data.points).max(initial=0) * data.points.shape[1] < 2**53
+    largest = np.abs(queries.points).max(initial=0) * np.abs(data.points).max(initial=0) * data.points.shape[1]
+    kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64  # holds every sum exactly
+    left, right = queries.points.astype(kind), data.points.astype(kind)
     norm = np.linalg.norm
 
     def bound(q: Node, d: Node) -> float:
@@ -119,8 +131,7 @@ def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
         elif d.children:
             stack += sorted(((q, c) for c in d.children), key=lambda pair: bound(*pair))  # the most promising is next
         else:
-            a, b = queries.points[rows], data.points[d.start : d.end]
-            scores = (a @ b.T).astype(np.int64) if exact else a.astype(np.int64) @ b.astype(np.int64).T
+            scores = left[rows] @ right[d.start : d.end].T
             ids = data.ids[d.start : d.end]
             scores[queries.ids[rows, None] == ids] = NONE
             best.add(rows, scores, ids)
@@ -140,7 +151,6 @@ def _points(vectors: pa.Array, scale: float, width: int = 0) -> tuple[np.ndarray
     return usable, points[usable]
 
 
-
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256) -> DataFrame:
     """The ``k`` rows of ``vectors`` (``vec_id``, ``embedding``) with the highest score for every row where ``is_query``.
 
