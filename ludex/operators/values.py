@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.board import empty_cells
 from ludex.functions.text import parsed_json
 
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_OBJECT_START = r"^\s*\{"
 
 
 def greedy_policy(positions: DataFrame, q: DataFrame, seed: int = 0) -> DataFrame:
@@ -52,35 +53,34 @@ def _numeric_at(entry, field: str, to: str):
                   F.try_variant_get(entry, f"$.{field}", to))
 
 
+def _entries(body: Column) -> Column:
+    """The entries of a JSON object text in their order, repeated keys included; null for any other text."""
+    strict = {"allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, variant>>", strict)
+    return F.when((F.size(whole) == 1) & F.rlike(body, F.lit(_OBJECT_START)), F.map_entries(F.get(whole, F.lit(0))))
+
+
 def parse_value_files(files: DataFrame) -> DataFrame:
     """Rows of JSON position-value files ``(file_name, body)``.
 
     A body that is null, empty, malformed or not a JSON object contributes no rows; each key
     of an object gives (file_name, state, value, count), with a missing or non-numeric value
-    or count as null. Adds nothing but the parsed rows; see ``empty_value_files``.
+    or count as null; of a repeated key the last entry counts. Adds nothing but the parsed rows; see ``empty_value_files``.
     """
-    v = parsed_json(F.col("body"))
-    objects = files.select("file_name", v.alias("v")).filter(F.startswith(F.schema_of_variant(F.col("v")), F.lit("OBJECT")))
-    entries = objects.select(
-        "file_name", F.explode(F.from_json(F.to_json(F.col("v")), "map<string, variant>")).alias("state", "entry")
-    )
-    return entries.select(
-        "file_name",
-        "state",
-        _numeric_at(F.col("entry"), "value", "double").alias("value"),
-        _numeric_at(F.col("entry"), "count", "bigint").alias("count"),
-    )
+    entries = files.select("file_name", F.posexplode(_entries(F.col("body"))).alias("at", "entry"))
+    fields = F.struct(_numeric_at(F.col("entry.value"), "value", "double").alias("value"), _numeric_at(F.col("entry.value"), "count", "bigint").alias("count"))
+    last = entries.select("file_name", "at", F.col("entry.key").alias("state"), fields.alias("fields")).groupBy("file_name", "state")
+    return last.agg(F.max_by("fields", "at").alias("fields")).select("file_name", "state", "fields.value", "fields.count")
 
 
 def empty_value_files(files: DataFrame) -> DataFrame:
     """Files that load as empty, with the reason (missing, blank, malformed, not_object or no_entries)."""
-    v = parsed_json(F.col("body"))
-    kind = F.schema_of_variant(v)
+    entries = _entries(F.col("body"))
     reason = (
         F.when(F.col("body").isNull(), "missing")
         .when(F.trim(F.col("body")) == "", "blank")
-        .when(v.isNull(), "malformed")
-        .when(~F.startswith(kind, F.lit("OBJECT")), "not_object")
-        .when(kind == "OBJECT<>", "no_entries")
+        .when(F.size(entries) == 0, "no_entries")
+        .when(entries.isNull() & (parsed_json(F.col("body")).isNull() | F.rlike("body", F.lit(_OBJECT_START))), "malformed")
+        .when(entries.isNull(), "not_object")
     )
     return files.select("file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludex.functions.text import strip_space
+from ludex.functions.time import utc_date
 from ludex.operators import features as ft
 from ludex.operators import models as md
 from ludex.operators import profile as pf
@@ -39,6 +41,20 @@ def _with_target(roles: ft.Roles, target: str) -> ft.Roles:
     return ft.Roles(target, [c for c in roles.numeric if c in feats], [c for c in roles.categorical if c in feats], roles.source)
 
 
+def score_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score of each school by month (UTC), and its change since the school's last month with
+    scores. Spellings of a school that differ in case or outer white space count as one."""
+    scores = records(spark, folder).select("record_id", "school", "score").filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    dates = read_table(spark, folder, "score_dates").select("record_id", "scored_at").filter(F.col("scored_at").isNotNull())
+    months = (
+        scores.join(dates, "record_id")
+        .groupBy(F.lower(strip_space(F.col("school"))).alias("school"), F.trunc(utc_date(F.col("scored_at")), "month").alias("month"))
+        .agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"))
+    )
+    earlier = F.lag("mean_score").over(Window.partitionBy("school").orderBy("month"))
+    return months.withColumn("change", F.col("mean_score") - earlier)
+
+
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Role of every column (target, numeric, categorical, source, excluded) from the schema."""
     schema = records(spark, folder).schema

@@ -135,3 +135,15 @@ offs AS (SELECT k, coalesce(sum(m) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECE
     + ") AS t(slot, column_name, category)\nUNION ALL\n"
     + f"SELECT CAST({len(_NUMERIC_FEATURES)} + off + r AS INTEGER) AS slot, column_name, category FROM ranked JOIN offs USING (k)"
 )
+
+# Mean score per school and month, and its change since the school's month before.
+SCORE_TRENDS_SQL = r"""
+WITH months AS (
+  SELECT lower(regexp_replace(school, '^\s+|\s+$', '', 'g')) AS school, CAST(date_trunc('month', scored_at) AS DATE) AS month,
+         count(*) AS n, avg(score) AS mean_score
+  FROM student_records JOIN score_dates USING (record_id)
+  WHERE score IS NOT NULL AND NOT isnan(score) AND scored_at IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, mean_score - lag(mean_score) OVER (PARTITION BY school ORDER BY month) AS change FROM months
+"""

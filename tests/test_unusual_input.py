@@ -1,16 +1,21 @@
 """Jobs on input that is valid but unusual: gaps, ties, pauses, reruns, blank names."""
 
+import glob
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import models
 from ludex.operators import replay as rp
 from ludex.operators import words as wd
 from ludex.operators.episodes import merge_state_values
-from ludex.plans import board_games, streams, word_games
+from ludex.operators.values import empty_value_files, parse_value_files
+from ludex.plans import board_games, csv_folder, streams, students, word_games
+from ludex.plans.students_sql import SCORE_TRENDS_SQL
 from ludex.session import read_table
 from ludex.sources import csv_lines
+from tests.oracle import assert_same
 
 MOVES = "move_id long, game_id long, player_id long, seq int, cell int, first_mark string, ts timestamp, received_at timestamp, client string"
 START = datetime(2026, 2, 1)
@@ -112,3 +117,64 @@ def test_forest_does_not_depend_on_partitions(spark):
         models.predict(models.fit(rows.repartition(n), roles, "regression", max_depth=4), rows.coalesce(1)).select("a", "b", "prediction").distinct().collect() for n in (2, 7)
     )
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_value_file_with_a_repeated_key_keeps_its_last_entry(spark):
+    # Made-up stored files.
+    body = '{"X--------": {"value": 1, "count": 2}, "O--------": {"value": 0, "count": 1}, "X--------": {"value": 0.5, "count": 7}}'
+    files = spark.createDataFrame([("a", body), ("b", "{}"), ("c", '{"X": 1} tail')], "file_name string, body string")
+    rows = {(r.state, r.value, r["count"]) for r in parse_value_files(files).collect()}
+    assert rows == {("X--------", 0.5, 7), ("O--------", 0.0, 1)}
+    assert {tuple(r) for r in empty_value_files(files).collect()} == {("b", "no_entries"), ("c", "malformed")}
+
+
+def test_word_catalogue(spark):
+    # Made-up service replies: two draws of one word, one failed draw, and definitions of different age.
+    meaning = '[{"meanings": [{"definitions": [{"definition": "%s"}]}]}]'
+    rows = [
+        (1, "word", None, 200, '["apple"]', 1),
+        (2, "word", None, 200, '["Apple"]', 2),
+        (3, "word", None, 500, None, 3),
+        (4, "word", None, 200, '["pear"]', 4),
+        (5, "definition", "apple", 200, meaning % "old", 5),
+        (6, "definition", "APPLE", 200, meaning % "new", 6),
+        (7, "definition", "apple", 404, "{}", 7),
+        (8, "definition", " pear", 200, meaning % "other word", 8),
+        (9, "definition", None, 200, meaning % "no word", 9),
+    ]
+    replies = spark.createDataFrame(rows, "response_id long, kind string, word string, status int, body string, fetched_at long")
+    assert {tuple(r) for r in wd.word_catalogue(replies).collect()} == {
+        ("APPLE", 2, 2, "new"),
+        ("PEAR", 1, 0, "No clue found for the PEAR"),
+    }
+
+
+def test_score_trends(spark, sf01):
+    assert_same(students.score_trends(spark, sf01), sf01, SCORE_TRENDS_SQL)
+
+
+def _csv(spark, files):
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, line string")
+
+
+def test_plan_stops_training_on_a_column_with_too_many_categories(spark):
+    lines = _csv(spark, {"a.csv": ["name,kind,x,score", *(f"n{i},{'ab'[i % 2]},{i},{2 * i}" for i in range(12))]})
+    plan = {r.column_name: tuple(r)[1:] for r in csv_folder.folder_plan(lines, ["x"], 11).collect()}
+    assert plan == {
+        "name": ("categorical", 12, True),
+        "kind": ("categorical", 2, False),
+        "x": ("excluded", None, False),
+        "score": ("target", None, False),
+    }
+    with pytest.raises(ValueError, match="name"):
+        csv_folder.analyze_lines(spark, lines, max_categories=11)
+
+
+def test_saved_model_scores_a_folder_without_some_of_its_columns(spark, scratch):
+    known = _csv(spark, {"a.csv": ["kind,x,y,score", *(f"{'ab'[i % 2]},{i},{i % 3},{2 * i}" for i in range(30))]})
+    csv_folder.analyze_lines(spark, known, f"{scratch}/model", f"{scratch}/first")
+    later = _csv(spark, {"b.csv": ["x,other", "1,2", "5,3"]})
+    csv_folder.analyze_lines(spark, later, f"{scratch}/model", f"{scratch}/second")
+    scored = spark.read.parquet(*glob.glob(f"{scratch}/second/run-*/predictions"))
+    assert scored.count() == 2 and scored.filter("prediction IS NULL").count() == 0
