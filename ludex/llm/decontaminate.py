@@ -1,9 +1,9 @@
-"""Benchmark decontamination: rare word n-grams find candidate passages, alignment scores them.
+"""Benchmark decontamination: shared word n-grams find candidate passages, alignment scores them.
 
-A seed is a run of ``SEED`` words of a test item that random text would hardly ever contain,
-judged by how common its words are in the corpus. Documents that hold a seed are aligned with
-its item by Smith-Waterman on words around the seed, so copies with words replaced, added or
-left out still score high.
+Every run of ``SEED`` words of a test item is a seed, however common it is: a widely copied item
+makes its own words common. A passage around a seed that lacks too many of the item's words to
+reach the threshold is passed over. The others are aligned with the item by Smith-Waterman on
+words, so copies with words replaced, added or left out still score high.
 
 The test items are sent to every task. Where they are larger than ``MAX_ITEM_BYTES``, they are
 taken in blocks of that size, each with its own pass over the documents.
@@ -18,16 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.parts import SUMS, as_batch, total
 from ludex.llm.text_arrays import ngrams, slices, word_hashes
 from ludex.session import ship_package
 
 SEED = 3
-#: A seed's words, drawn at random by their frequency in the corpus, make it less often than this.
-RARE = 1e-7
 MATCH, MISMATCH, GAP = 2, -1, 1
 MAX_ITEM_BYTES = 16 << 20
 _FILTER_BITS = 22
+_AT_ONCE = 1 << 20
 
 
 class _Lookup:
@@ -72,62 +70,80 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - length, end
 
 
-def _word_counts(vocabulary: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, counts = _Lookup(vocabulary), np.zeros(len(vocabulary) + 1)
-        for part in slices(batches):
-            words, _ = word_hashes(part["text"])
-            counts[:-1] += np.bincount(lookup.find(words)[1], minlength=len(vocabulary))
-            counts[-1] += len(words)
-        yield as_batch({"words": counts})
-
-    return count
+def _seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' n-grams: sorted hashes with each one's item and place.
 
-
-def _seeds(words: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray, counts: np.ndarray):
-    """Rare n-grams of the items: sorted hashes with each one's item and place."""
+    Where an item repeats an n-gram, the first and the last place stand for all, because the
+    passages that they point to overlap.
+    """
     grams, starts = ngrams(words, offsets, SEED)
     item = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
     place = np.arange(len(grams)) - starts[item]
-    chance = (counts[:-1] + 1) / (counts[-1] + 1)
-    log_chance = np.log(chance)[np.searchsorted(vocabulary, words)]
-    at = offsets[item] + place
-    rare = sum(log_chance[at + k] for k in range(SEED)) < np.log(RARE) if len(at) else np.zeros(0, bool)
-    order = np.argsort(grams[rare], kind="stable")
-    return grams[rare][order], item[rare][order], place[rare][order]
+    order = np.lexsort((place, item, grams))
+    grams, item, place = grams[order], item[order], place[order]
+    same = (grams[1:] == grams[:-1]) & (item[1:] == item[:-1])
+    keep = np.ones(len(grams), bool)
+    keep[1:-1] = ~(same[1:] & same[:-1])
+    return grams[keep], item[keep], place[keep]
+
+
+def _blocks(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a row of things so that the ``sizes`` of each part add up to about ``_AT_ONCE``, one thing at least."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _AT_ONCE, "right")))
+        yield slice(at, end)
+        at = end
 
 
 def _matcher(ids: list, words: np.ndarray, offsets: np.ndarray, seeds, threshold: float):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lengths = np.diff(offsets)
+    vocabulary, word_of = np.unique(words, return_inverse=True)
+
+    def passages(text: np.ndarray, starts: np.ndarray, lookup: _Lookup) -> Iterator[tuple[np.ndarray, ...]]:
+        """Document, item, first and end word (in ``text``) of the stretches around seeds."""
         keys, item_of, place_of = seeds
-        lookup = _Lookup(keys)
-        for part in slices(batches):
-            text, starts = word_hashes(part["text"])
-            grams, gram_starts = ngrams(text, starts, SEED)
-            at, index = lookup.find(grams)
-            many = np.searchsorted(keys, grams[at], "right") - index
-            index = np.repeat(index, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            at = np.repeat(at, many)
+        grams, gram_starts = ngrams(text, starts, SEED)
+        hits, first = lookup.find(grams)
+        counts = np.searchsorted(keys, grams[hits], "right") - first
+        for block in _blocks(counts):
+            many = counts[block]
+            index = np.repeat(first[block], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            at = np.repeat(hits[block], many)
             doc = np.searchsorted(gram_starts, at, "right") - 1
             item, begin = item_of[index], at - gram_starts[doc] - place_of[index]
-            rows = []
             order = np.lexsort((begin, item, doc))
-            last = None
-            for d, i, b in zip(doc[order].tolist(), item[order].tolist(), begin[order].tolist()):
-                slack = (offsets[i + 1] - offsets[i]) // 2 + SEED
-                low, high = b - slack, b + offsets[i + 1] - offsets[i] + slack
-                if last and last[:2] == [d, i] and low <= last[3]:
-                    last[3] = high
-                else:
-                    rows.append(last := [d, i, low, high])
+            doc, item, begin = doc[order], item[order], begin[order]
+            slack = lengths[item] // 2 + SEED
+            low, high = begin - slack, begin + lengths[item] + slack
+            new = np.ones(len(doc) + 1, bool)  # stretches that overlap are one
+            new[1:-1] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+            a, b = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+            doc = doc[a]
+            yield doc, item[a], starts[doc] + np.maximum(low[a], 0), np.minimum(starts[doc + 1], starts[doc] + high[b])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, known = _Lookup(seeds[0]), _Lookup(vocabulary)
+        for part in slices(batches):
+            text, starts = word_hashes(part["text"])
+            at, word = known.find(text)
+            held = np.sort(word * len(text) + at)  # the places of each item word in turn
             found = {}
-            for d, i, low, high in rows:
-                target = words[offsets[i] : offsets[i + 1]]
-                low = max(int(low), 0)
-                score, a, b = align(target, text[starts[d] + low : min(starts[d + 1], starts[d] + high)])
-                share = score / (MATCH * len(target))
-                if share >= threshold and share > found.get((d, i), (0,))[0]:
-                    found[d, i] = share, low + a, low + b
+            for doc, item, low, high in passages(text, starts, lookup):
+                for block in _blocks(lengths[item]):
+                    size = lengths[item[block]]
+                    ends = np.cumsum(size)
+                    word = word_of[np.repeat(offsets[item[block]] - ends + size, size) + np.arange(ends[-1])] * len(text)
+                    next_at = np.searchsorted(held, word + np.repeat(low[block], size))
+                    there = held[np.minimum(next_at, len(held) - 1)] < word + np.repeat(high[block], size)
+                    shared = np.add.reduceat(there & (next_at < len(held)), ends - size, dtype=np.int64)
+                    enough = np.flatnonzero(shared / size >= threshold) + block.start
+                    for d, i, a, b in zip(*(x[enough].tolist() for x in (doc, item, low, high))):
+                        target = words[offsets[i] : offsets[i + 1]]
+                        score, begin, end = align(target, text[a:b])
+                        share = score / (MATCH * len(target))
+                        if share >= threshold and share > found.get((d, i), (0,))[0]:
+                            found[d, i] = share, a + begin - int(starts[d]), a + end - int(starts[d])
             pairs = list(found)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -162,10 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         words, offsets = word_hashes(pa.array([r.text for r in rows], pa.string()))
-        vocabulary = np.unique(words)
-        counts = total(docs.mapInArrow(_word_counts(vocabulary), SUMS)).get("words", np.zeros(len(vocabulary) + 1))
-        seeds = _seeds(words, offsets, vocabulary, counts)
-        scan = _matcher([r.item_id for r in rows], words, offsets, seeds, threshold)
+        scan = _matcher([r.item_id for r in rows], words, offsets, _seeds(words, offsets), threshold)
         kind = docs.schema["doc_id"].dataType.simpleString()
         found = docs.mapInArrow(scan, f"doc_id {kind}, item_id long, similarity double, first_word long, end_word long")
         out = found if out is None else out.unionByName(found)
