@@ -7,8 +7,9 @@
 2. Texts with the same n-grams form one class and go on as one representative with a weight.
 3. Representatives that meet are gathered in groups, each set of n-grams moving once. Large
    groups are cut into blocks that are compared pair by pair, so no task holds a whole group.
-4. Every pair that met is verified on its full sets of n-grams. A task returns the number of
-   links of each text and a spanning forest of them, never the pairs themselves.
+4. Every pair of a group is verified on its full sets of n-grams, whether or not the two
+   texts met in a tree. A task returns the number of links of each text and a spanning forest of
+   them, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -101,7 +102,6 @@ def _verify(threshold: float):
         reps, block = table["rep"].to_numpy(), table["block"].to_numpy()
         copies = table["copies"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]]
-        prefixes = np.array(table["prefixes"].combine_chunks().flatten()).reshape(len(reps), -1)
         cut = int(np.searchsorted(block, block[0], "right")) if block[0] != block[-1] else 0
         alone = len(reps) < 2 or table["first"][0].as_py() != table["second"][0].as_py() and not cut
         links = np.zeros(len(reps), np.int64)
@@ -111,10 +111,6 @@ def _verify(threshold: float):
             sizes = np.array([len(s) for s in sets])
             left, right = (slice(0, cut), slice(cut, None)) if cut else (slice(None), slice(None))
             near = both >= threshold * (sizes[left, None] + sizes[None, right] - both) - 1e-6
-            met = np.zeros_like(near)
-            for tree in prefixes.T:
-                met |= tree[left, None] == tree[None, right]
-            near &= met
             if not cut:
                 np.fill_diagonal(near, False)
             links[left] += near @ copies[right]
@@ -142,7 +138,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, trees:
     than ``n`` words counts as one run. ``links`` is the number of other rows linked to this one
     and ``class_id`` the smallest ``doc_id`` among all that links connect. A text that is null,
     empty or has no word is in no link, and its own ``doc_id`` is its class. At the threshold
-    itself a link is found with the probability ``recall``, above it with a higher one.
+    itself a link is found with the probability ``recall`` at least, above it with a higher one,
+    and always where other texts connect the two.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -161,7 +158,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, trees:
     met = texts.select("rep", F.posexplode("prefixes").alias("tree", "prefix"))
     first = met.groupBy("tree", "prefix").agg(F.min("rep").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = connected(met.join(first, ["tree", "prefix"]).select(F.col("rep").alias("a"), F.col("low").alias("b")))
-    members = texts.join(groups.select(F.col("node").alias("rep"), F.col("root").alias("group")), "rep")
+    members = texts.drop("prefixes").join(groups.select(F.col("node").alias("rep"), F.col("root").alias("group")), "rep")
     sizes = members.groupBy("group").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_grams") / BLOCK_NGRAMS)).cast("int").alias("blocks")
     )
@@ -174,7 +171,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, trees:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first", F.least("block", "other"))
         .withColumn("second", F.greatest("block", "other"))
-        .select("group", "first", "second", "block", "rep", "copies", "grams", "prefixes")
+        .select("group", "first", "second", "block", "rep", "copies", "grams")
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = blocks.groupBy("group", "first", "second").applyInArrow(_verify(threshold), f"rep {kind}, near {kind}, links long").checkpoint()
