@@ -16,7 +16,7 @@ from ludex.session import read_table, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language learned from the labelled ones; those without letters go."""
+    """Drop documents without letters; all others count as one of the labelled languages and stay."""
     return language.keep_known(docs, language.fit(docs))
 
 

@@ -8,7 +8,6 @@ with a row for each language, small enough to send to every task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -127,7 +126,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(add, wider(docs.schema, "lang_pred string, lang_score double"))
 
 
-def keep_known(docs: DataFrame, model: LanguageModel, least: float = math.nextafter(0, 1)) -> DataFrame:
-    """The rows of ``docs`` whose language the model can tell with at least the score ``least``."""
-    scored = predict(docs, model)
-    return scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least)).select(*docs.columns)
+def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text isn't undetermined.
+
+    Every text with a letter counts as the likeliest of the model's languages, so texts in other
+    languages and strings of random letters stay.
+    """
+    return predict(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
