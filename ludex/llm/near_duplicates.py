@@ -1,9 +1,9 @@
-"""Near-duplicate documents: a Jaccard join on word n-grams through a MinHash LSH forest.
+"""Near-duplicate documents: a Jaccard join on word n-grams through MinHash banding.
 
-1. Every text gets MinHash values for a number of trees. A tree is a trie of signatures; two
-   texts meet in it when their signatures share a prefix. ``prefix_length`` starts from long
-   prefixes and shortens them until texts at the threshold meet in some tree with the wanted
-   recall.
+1. Every text gets a number of signatures, called trees here, each of the same number of MinHash
+   values folded into one hash. Two texts meet in a tree when these hashes are equal.
+   ``prefix_length`` chooses the number of values so that texts at the threshold meet in some
+   tree with the wanted recall.
 2. Texts with the same n-grams form one class and go on as one representative with a weight.
 3. Representatives that meet are gathered in groups, each set of n-grams moving once. Large
    groups are cut into blocks that are compared pair by pair, so no task holds a whole group.
@@ -30,8 +30,8 @@ BLOCK_NGRAMS = 500_000
 
 
 def prefix_length(threshold: float, recall: float, trees: int, longest: int = 16) -> int:
-    """The longest signature prefix at which two texts of similarity ``threshold`` meet in at
-    least one of ``trees`` tries with probability ``recall``; prefixes shorten step by step."""
+    """The most MinHash values a signature can have so that two texts of similarity ``threshold``
+    agree in at least one of ``trees`` signatures with probability ``recall``."""
     length = longest
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
