@@ -3,8 +3,8 @@
 Known forms are assignments to names such as ``password`` or ``api_key``, access key ids and
 long lower-case hexadecimal strings. Beyond these, a window slides over every long run of key
 characters; where the Shannon entropy inside it is above the limit of the run's character
-class, the covered stretch is reported as ``entropy``. Runs that match the allow-list, and
-stretches inside a known form, are not.
+class, the covered stretch is reported as ``entropy``. Runs that match the allow-list,
+stretches that hold a key marked as an example, and stretches inside a known form are not.
 """
 
 from __future__ import annotations
@@ -39,10 +39,12 @@ WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 #: Character classes, narrowest first, with the entropy in bits a character from which a window is suspicious.
 CLASSES = (("hex", re.compile(r"[0-9a-fA-F]+"), 3.0), ("alphanumeric", re.compile(r"[0-9A-Za-z]+"), 3.6), ("base64", re.compile(r".+"), 3.8))
-#: Runs that are no secrets: numbers, letters alone, identifiers in UUID form, words joined by signs, and examples marked as such.
+#: Runs that are no secrets: numbers, letters alone, identifiers in UUID form and words joined by signs.
 ALLOWED = re.compile(
-    r"[0-9+/_=-]+|[A-Za-z]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]*[0-9]{0,4}[/_=+-]+)*[A-Za-z]*[0-9]{0,4}|.*(EXAMPLE|example).*"
+    r"[0-9+/_=-]+|[A-Za-z]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]*[0-9]{0,4}[/_=+-]+)*[A-Za-z]*[0-9]{0,4}"
 )
+#: A part between signs that marks a key as an example; the plain word, as in a path, marks nothing.
+EXAMPLE = re.compile(r"(?<![A-Za-z0-9])(?!(?:[A-Z]?[a-z]*|[A-Z]*)[0-9]{0,4}(?![A-Za-z0-9]))[A-Za-z0-9]*(?:EXAMPLE|example)[A-Za-z0-9]*")
 _TERM = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
 
@@ -76,7 +78,10 @@ def find(text: str) -> list[tuple[str, int, int]]:
     known = list(spans)
     for m in CANDIDATE.finditer(text):
         if not ALLOWED.fullmatch(m[0]):
+            examples = [e.span() for e in EXAMPLE.finditer(m[0])]
             for a, b in high_entropy(m[0]):
+                if any(s < b and a < e for s, e in examples):
+                    continue
                 a, b = a + m.start(), b + m.start()
                 if not any(s <= a and b <= e for _, s, e in known):
                     spans.append(("entropy", a, b))
