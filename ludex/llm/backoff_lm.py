@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.packed import pack, ranges, steps, unpack
 from ludex.llm.text_arrays import ngrams, totals, word_hashes
 from ludex.session import checkpoint_dir, ship_package
 
@@ -32,16 +33,6 @@ GROUP_BYTES = 16 << 20
 HASH_BITS = 56
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers as bytes, all lowest bytes first: high bytes that are mostly 0 compress well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpack(data: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
 def _exploded(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of the texts, and the index of each one's last word."""
     grams, starts = ngrams(words, offsets, n)
@@ -57,13 +48,9 @@ def _ask(order: int, shards: int):
         rows = {"n": [], "shard": [], "group": [], "grams": [], "counts": []}
         for n in range(1, order + 1):
             grams, counts = np.unique(_exploded(words, offsets, n)[0], return_counts=True)
-            edges = np.array([-(-(s << HASH_BITS) // shards) for s in range(1, shards)], np.uint64)
-            cuts = [0, *np.searchsorted(grams, edges), len(grams)]
-            for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if b > a:
-                    steps = np.diff(grams[a:b], prepend=np.uint64(0))
-                    for name, value in zip(rows, (n, shard, group, pack(steps), pack(counts[a:b]))):
-                        rows[name].append(value)
+            for shard, a, b in ranges(grams, shards, HASH_BITS):
+                for name, value in zip(rows, (n, shard, group, pack(steps(grams[a:b])), pack(counts[a:b]))):
+                    rows[name].append(value)
         return pa.table(rows, pa.schema({"n": pa.int32(), "shard": pa.int32(), "group": pa.int32(), "grams": pa.binary(), "counts": pa.binary()}))
 
     return count

@@ -18,6 +18,7 @@ from ludex.llm import (
     language,
     line_dedup,
     near_duplicates,
+    passages,
     quality,
     secret_scan,
     token_files,
@@ -99,3 +100,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict(docs.select("doc_id", held_out().alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of an earlier one, and a checksum of the rest."""
+    kept = passages.without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

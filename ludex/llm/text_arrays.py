@@ -17,6 +17,7 @@ SLICE_BYTES = 1 << 20
 PIECE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
+_IS_SOLID = bytes(b not in b" \t\n\v\f\r" for b in range(256))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -49,11 +50,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _in_word(data: np.ndarray) -> np.ndarray:
-    return np.frombuffer(data.tobytes().translate(_IS_WORD), bool)
+def _inside(data: np.ndarray, of_word: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(of_word), bool)
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base, and their inverses."""
     global _powers
     if len(_powers[0]) < n:
         n = max(n, PIECE_BYTES + 1)
@@ -63,28 +65,35 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the index of each text's first word (one more than texts)."""
-    data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
+def word_hashes(texts: pa.Array, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and the index of each text's first word (one more than texts).
+
+    With ``exact``, a word is a run of anything but ASCII white space and is compared unchanged.
+    """
+    texts = pc.fill_null(texts, "")
+    data, offsets = text_bytes(texts if exact else pc.utf8_lower(texts))
+    of_word = _IS_SOLID if exact else _IS_WORD
     hashes, places, at = [], [], 0
     while at < len(data):
         end = min(at + PIECE_BYTES, len(data))
         if end < len(data):  # a piece ends between two words
-            gaps = np.flatnonzero(~_in_word(data[at:end]))
+            gaps = np.flatnonzero(~_inside(data[at:end], of_word))
             if len(gaps):
                 end = at + int(gaps[-1]) + 1
             else:
-                while end < len(data) and _IS_WORD[data[end]]:
+                while end < len(data) and of_word[data[end]]:
                     end += 1
         piece = data[at:end]
-        inside = _in_word(piece)
+        inside = _inside(piece, of_word)
         first = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, end)] - at
         before, after = np.zeros_like(inside), np.zeros_like(inside)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         before[first] = False
         after[first[first > 0] - 1] = False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-        up, down = _tables(len(piece) + 1)
+        up, down = powers(len(piece) + 1)
+        if exact:  # a zero byte counts too
+            piece = piece + np.uint8(1)
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(piece * up[: len(piece)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
