@@ -76,10 +76,11 @@ def word_hashes(texts: pa.Array, exact: bool = False) -> tuple[np.ndarray, np.nd
     hashes, places, at = [], [], 0
     while at < len(data):
         end = min(at + PIECE_BYTES, len(data))
-        if end < len(data):  # a piece ends between two words
+        if end < len(data):  # a piece ends between two words or texts
             gaps = np.flatnonzero(~_inside(data[at:end], of_word))
-            if len(gaps):
-                end = at + int(gaps[-1]) + 1
+            last = max(int(offsets[np.searchsorted(offsets, end, "right") - 1]), at + int(gaps[-1]) + 1 if len(gaps) else 0)
+            if last > at:
+                end = last
             else:
                 while end < len(data) and of_word[data[end]]:
                     end += 1

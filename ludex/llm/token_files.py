@@ -16,16 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ludex.llm.parts import wider
-from ludex.llm.text_arrays import slices
+from ludex.llm.text_arrays import slices, word_hashes
 from ludex.session import ship_package
 
 END_ID = 1
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 4_000
+#: Stands between words that are encoded together; a control character that texts hardly hold.
+MARK = "\x01"
 #: Parquet settings: version 2 pages have delta coding; sizes are in bytes and rows.
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -40,33 +41,61 @@ class WordEncoder:
     """Encodes texts through their different words.
 
     Only for tokenizers that drop white space before they look for tokens: there a text's ids
-    are those of its words in a row. Words already seen are looked up; at most ``KNOWN_WORDS``
-    are kept, then the memory starts anew.
+    are those of its words in a row. The ids of words already seen are found by the word's 64-bit
+    hash; at most ``KNOWN_WORDS`` are kept, then the memory starts anew.
     """
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer  # only encoding needs the package
+
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = self._ids(["a b", "a", "b"])[1].tolist() == [*self._ids(["a", "b"])[1]] * 2
+        mark = self._encode([MARK])[1]
+        self.mark = mark[0] if len(mark) == 1 else None
+        self.by_word = self._encode(["a b", "a", "b"])[1].tolist() == [*self._encode(["a", "b"])[1]] * 2
         self.folds = (n := self.tokenizer.normalizer) is not None and n.normalize_str("Aa Z") == "aa z"
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.starts, self.ids = pa.array([], pa.string()), np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted by hash
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        starts, ids = [np.zeros(1, np.int64)], []
-        for at in range(0, len(texts), WORDS_AT_ONCE):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + WORDS_AT_ONCE], add_special_tokens=False)]
-            starts.append(starts[-1][-1] + np.cumsum([len(e) for e in encoded]))
-            ids.append(np.fromiter((i for e in encoded for i in e), np.int32))
-        return np.concatenate(starts).astype(np.int64), np.concatenate([np.zeros(0, np.int32), *ids])
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text's ids begin (one more than texts), and the ids of all texts."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.cumsum([0, *map(len, encoded)]), np.fromiter((i for e in encoded for i in e), np.int32)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words, which are encoded as one text with marks between them."""
+        if self.mark is not None:
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(words) - 1:  # else a word holds the mark itself
+                return np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]]), np.delete(ids, marks)
+        return self._encode(words)
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            starts, ids = self._encode_words(words.slice(at, WORDS_AT_ONCE).to_pylist())
+            self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+            self.ids = np.concatenate([self.ids, ids])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.places = np.insert(self.places, at, len(self.places) + order)
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+
+    def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are known, and their number in the order in which they were learned."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] == hashes, self.places[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids begin (one more than texts), and the ids of all texts."""
         texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return self._ids(texts.to_pylist())
+            return self._encode(texts.to_pylist())
         if self.folds:  # folding ASCII letters here leaves fewer different words
             low = pc.ascii_lower(texts)
             fold = pc.string_is_ascii(texts)
@@ -75,19 +104,17 @@ class WordEncoder:
             texts = pc.if_else(fold, low, texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        at = pc.index_in(words.dictionary, self.words)
-        new = words.dictionary.filter(at.is_null())
-        if len(new) + len(self.words) > KNOWN_WORDS:
+        # White space around a text gives empty words, which have no ids; all others are one word.
+        solid = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)
+        hashes = np.zeros(len(solid), np.uint64)
+        hashes[solid] = word_hashes(words.dictionary, exact=True)[0]
+        known, _ = self._known(hashes)
+        if (~known).sum() + len(self.hashes) > KNOWN_WORDS:
             self._forget()
-            at, new = pc.index_in(words.dictionary, self.words), words.dictionary
-        if len(new):
-            starts, ids = self._ids(new.to_pylist())
-            at = pc.fill_null(at, -1).to_numpy().copy()
-            at[at < 0] = len(self.words) + np.arange(len(new))
-            self.words = pa.concat_arrays([self.words, new])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
-            self.ids = np.concatenate([self.ids, ids])
-        at = np.asarray(at)[words.indices.to_numpy()]
+            known[:] = False
+        if not known.all():
+            self._learn(words.dictionary.filter(pa.array(~known)), hashes[~known])
+        at = self._known(hashes)[1][words.indices.to_numpy()]
         lengths = np.diff(self.starts)[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], lengths)]
@@ -127,13 +154,14 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     return docs.mapInArrow(add, wider(docs.drop("text").schema, "offset long, n_tokens long, ids array<int>"))
 
 
-def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Tokenize ``docs`` and write them to the new folder ``path`` in ``doc_id`` order, null first.
+def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, order: Sequence[str] = ("doc_id",)) -> None:
+    """Tokenize ``docs`` and write them to the new folder ``path`` in ``order``, null first.
 
-    Texts are dealt out by ``doc_id`` before they are tokenized, so each is encoded once. All
-    other columns are kept as metadata; ``offset``, ``n_tokens`` and ``ids`` take the place of any so named.
+    Rows that are equal there stand next to each other in any order. Texts are dealt out before they
+    are tokenized, so each is encoded once. All other columns are kept as metadata; ``offset``,
+    ``n_tokens`` and ``ids`` take the place of any so named.
     """
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     encode(ordered, tokenizer, end_id).write.options(**LAYOUT).parquet(path)
 
 
