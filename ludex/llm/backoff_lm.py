@@ -27,18 +27,17 @@ from ludex.llm.packed import pack, ranges, steps, unpack
 from ludex.llm.text_arrays import ngrams, totals, word_hashes
 from ludex.session import checkpoint_dir, ship_package
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 12 << 20
 #: Bits of an n-gram's hash. Shorter hashes are less to move; with ten trillion different n-grams
 #: about one in 7,000 would still share its hash with another.
 HASH_BITS = 56
 
 
-def _exploded(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams of the texts, and the index of each one's last word."""
-    grams, starts = ngrams(words, offsets, n)
-    grams = grams >> np.uint64(64 - HASH_BITS)
-    last = np.arange(len(grams)) + np.repeat(offsets[:-1] - starts[:-1], np.diff(starts)) + n - 1
-    return grams, last
+def _exploded(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
+    """All n-grams of the texts."""
+    grams = ngrams(words, offsets, n)[0]
+    grams >>= np.uint64(64 - HASH_BITS)
+    return grams
 
 
 def _ask(order: int, shards: int):
@@ -47,7 +46,7 @@ def _ask(order: int, shards: int):
         words, offsets = word_hashes(table["text"].combine_chunks())
         rows = {"n": [], "shard": [], "group": [], "grams": [], "counts": []}
         for n in range(1, order + 1):
-            grams, counts = np.unique(_exploded(words, offsets, n)[0], return_counts=True)
+            grams, counts = np.unique(_exploded(words, offsets, n), return_counts=True)
             for shard, a, b in ranges(grams, shards, HASH_BITS):
                 for name, value in zip(rows, (n, shard, group, pack(steps(grams[a:b])), pack(counts[a:b]))):
                     rows[name].append(value)
@@ -70,16 +69,19 @@ def _score(order: int, backoff: float, least: int):
         words, offsets = word_hashes(docs["text"].combine_chunks())
         answers = answers.sort_by([("n", "ascending"), ("shard", "ascending")])
         place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
-        context = np.minimum(place, order - 1)
+        context = np.minimum(place, order - 1).astype(np.int8)
+        del place
         logs, before, whole = np.zeros(len(words)), None, np.ones(len(words), bool)
         for n in range(1, order + 1):
-            grams, last = _exploded(words, offsets, n)
             mine = [unpack(x) for x, k in zip(answers["counts"], answers["n"].to_pylist()) if k == n]
             counts = np.zeros(len(words))
             if mine:
-                counts[last] = np.concatenate(mine)[np.unique(grams, return_inverse=True)[1]]
+                which = np.unique(_exploded(words, offsets, n), return_inverse=True)[1]
+                counts[context >= n - 1] = np.concatenate(mine)[which]  # at each n-gram's last word
+                del which, mine
             if n == 1:
-                logs = np.log(np.maximum(counts, 1)) + context * math.log(backoff)
+                np.log(np.maximum(counts, 1), out=logs)
+                logs += context * math.log(backoff)
             else:
                 known = np.flatnonzero(counts >= least)
                 logs[known] = np.log(counts[known] / before[known - 1]) + (context[known] - n + 1) * math.log(backoff)
