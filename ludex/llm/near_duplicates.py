@@ -25,7 +25,7 @@ from ludex.llm.components import connected
 from ludex.llm.text_arrays import mix, ngrams, slices, word_hashes
 from ludex.session import checkpoint_dir, ship_package
 
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 2_048
 BLOCK_NGRAMS = 500_000
 
 
@@ -87,7 +87,7 @@ def _overlaps(sets: list[np.ndarray], cut: int) -> np.ndarray:
     rows, columns = rows[keep], (np.cumsum(shared) - 1)[columns[keep]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    out, width = 0, 4096
+    out, width = 0, 1024
     for at in range(0, int(shared.sum()) or 1, width):
         a, b = np.searchsorted(columns, (at, at + width))
         held = np.zeros((len(sets), width), np.float32)
