@@ -117,7 +117,8 @@ def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     norm = np.linalg.norm
 
     def bound(q: Node, d: Node) -> float:
-        return float(q.center @ d.center + norm(q.center) * d.radius + norm(d.center) * q.radius + q.radius * d.radius) * (1 + 1e-9) + 1
+        middle, around = q.center @ d.center, norm(q.center) * d.radius + norm(d.center) * q.radius + q.radius * d.radius
+        return float(middle + around + (abs(middle) + around) * 1e-9) + 1  # room for rounding, also below 0
 
     stack = [(queries.root, data.root)]
     while stack:

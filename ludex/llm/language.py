@@ -8,6 +8,7 @@ with a row for each language, small enough to send to every task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ from ludex.session import ship_package
 BUCKET_BITS = 16
 MAX_LANGUAGES = 500
 UNDETERMINED = "und"
+#: Name of the model's row for letters in no order, and the probability from which a text counts as such.
+NOISE = ""
+SURELY_NOISE = 0.999999
 _letters: np.ndarray | None = None
 
 
@@ -38,24 +42,26 @@ class LanguageModel:
 def _is_letter(codes: np.ndarray) -> np.ndarray:
     global _letters
     if _letters is None:
-        _letters = np.array([chr(c).isalpha() for c in range(0x32000)] + [False])
-    return _letters[np.minimum(codes, len(_letters) - 1)]
+        _letters = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
+    return _letters[codes]
 
 
-def char_ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def char_ngrams(texts: pa.Array, shuffled: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
     """Buckets of the n-grams of one, two and three characters, one of each for every letter,
-    and the index of each text's first letter (one more than texts)."""
+    and the index of each text's first letter (one more than texts). With ``shuffled``, all letters
+    change places first."""
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
     codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False))
     offsets = np.concatenate([[0], ends]).astype(np.int64)
     letter = _is_letter(codes)
-    codes = np.where(letter, codes, np.uint32(32))
+    codes, at = np.where(letter, codes, np.uint32(32)), np.flatnonzero(letter)
+    if shuffled:
+        codes[at] = np.random.default_rng(0).permutation(codes[at])
     left, right = np.full_like(codes, 32), np.full_like(codes, 32)
     left[1:], right[:-1] = codes[:-1], codes[1:]
     first = offsets[:-1][np.diff(offsets) > 0]
     left[first], right[first[1:] - 1] = 32, 32
-    at = np.flatnonzero(letter)
     one, left, right = codes[at] * np.uint32(0x9E3779B1), left[at], right[at]
     two = (one + right) * np.uint32(0x85EBCA6B) + np.uint32(1)
     three = (two + left) * np.uint32(0xC2B2AE35) + np.uint32(2)
@@ -63,22 +69,30 @@ def char_ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return [(x ^ (x >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> shift for x in (one, two, three)], np.searchsorted(at, offsets)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[str, np.ndarray] = {}
-    for part in slices(batches):
-        grams, offsets = char_ngrams(part["text"])
-        lang = part["lang"].dictionary_encode()
-        of_letter = np.repeat(lang.indices.to_numpy(), np.diff(offsets))
-        for k, name in enumerate(lang.dictionary.to_pylist()):
-            mine = of_letter == k
-            counts = sum(np.bincount(g[mine], minlength=1 << BUCKET_BITS) for g in grams)
-            sums[name] = sums.get(name, 0) + counts
-    yield as_batch(sums)
-
-
-def fit(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
+def _count(noise: bool):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for part in slices(batches):
+            grams, offsets = char_ngrams(part["text"])
+            lang = part["lang"].dictionary_encode()
+            of_letter = np.repeat(lang.indices.to_numpy(), np.diff(offsets))
+            for k, name in enumerate(lang.dictionary.to_pylist()):
+                mine = of_letter == k
+                counts = sum(np.bincount(g[mine], minlength=1 << BUCKET_BITS) for g in grams)
+                sums[name] = sums.get(name, 0) + counts
+            if noise:
+                counts = sum(np.bincount(g, minlength=1 << BUCKET_BITS) for g in char_ngrams(part["text"], shuffled=True)[0])
+                sums[NOISE] = sums.get(NOISE, 0) + counts
+        yield as_batch(sums)
+
+    return count
+
+
+def fit(labelled: DataFrame, smoothing: float = 0.5, noise: bool = False) -> LanguageModel:
     """Learn from every row of ``labelled`` that has a ``text`` and a ``lang``.
 
+    With ``noise``, the model has one more row, called ``NOISE``, for the same letters in random order.
+
     Languages are equally likely beforehand. An empty table gives a model without languages,
     for which every text is undetermined. More than ``MAX_LANGUAGES`` labels raise an error,
     because the model would no longer be small.
@@ -87,7 +101,7 @@ def fit(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     if len(known.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    counts = {k: v for k, v in total(known.mapInArrow(_count, SUMS)).items() if v.sum()}
+    counts = {k: v for k, v in total(known.mapInArrow(_count(noise), SUMS)).items() if v.sum()}
     names = sorted(counts)
     matrix = np.array([counts[k] + smoothing for k in names]).reshape(len(names), 1 << BUCKET_BITS)
     return LanguageModel(names, np.log(matrix / matrix.sum(axis=1, keepdims=True)).astype(np.float32))
@@ -126,10 +140,14 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(add, wider(docs.schema, "lang_pred string, lang_score double"))
 
 
-def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text isn't undetermined.
+def keep_known(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``text``, ``lang``) whose text is in a language.
 
-    Every text with a letter counts as the likeliest of the model's languages, so texts in other
-    languages and strings of random letters stay.
+    Texts without a letter go, and so do those that letters in random order explain far better than
+    any language that ``docs`` has labels for. Without labels only texts without a letter go.
     """
-    return predict(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    model = fit(docs, noise=True)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    in_language = (F.col("lang_pred") != UNDETERMINED) & ~((F.col("lang_pred") == NOISE) & (F.col("lang_score") >= SURELY_NOISE))
+    return predict(docs, model).where(in_language).select(*docs.columns)

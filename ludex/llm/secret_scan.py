@@ -36,12 +36,13 @@ FORMS = (
 KINDS = (*(f[0] for f in FORMS), "entropy")
 
 WINDOW = 20
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
+SHORTEST = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 #: Character classes, narrowest first, with the entropy in bits a character from which a window is suspicious.
 CLASSES = (("hex", re.compile(r"[0-9a-fA-F]+"), 3.0), ("alphanumeric", re.compile(r"[0-9A-Za-z]+"), 3.6), ("base64", re.compile(r".+"), 3.8))
 #: Runs that are no secrets: numbers, letters alone, identifiers in UUID form and words joined by signs.
 ALLOWED = re.compile(
-    r"[0-9+/_=-]+|[A-Za-z]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]*[0-9]{0,4}[/_=+-]+)*[A-Za-z]*[0-9]{0,4}"
+    r"[0-9+/_=-]+|[A-Za-z]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]*[0-9]{0,4}([/_=+-][A-Za-z]*[0-9]{0,4})*"
 )
 #: A part between signs that marks a key as an example; the plain word, as in a path, marks nothing.
 EXAMPLE = re.compile(r"(?<![A-Za-z0-9])(?!(?:[A-Z]?[a-z]*|[A-Z]*)[0-9]{0,4}(?![A-Za-z0-9]))[A-Za-z0-9]*(?:EXAMPLE|example)[A-Za-z0-9]*")
@@ -49,19 +50,23 @@ _TERM = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
 
 def high_entropy(run: str) -> list[tuple[int, int]]:
-    """Stretches of ``run`` covered by windows whose entropy is above the limit of its class."""
-    limit = next(bits for _, form, bits in CLASSES if form.fullmatch(run))
+    """Stretches of ``run`` covered by windows whose entropy is above the limit of its class.
+
+    A run shorter than a window is one window, with a limit lowered as its highest entropy is.
+    """
+    size = min(WINDOW, len(run))
+    limit = next(bits for _, form, bits in CLASSES if form.fullmatch(run)) * math.log2(size) / math.log2(WINDOW)
     counts: dict[str, int] = {}
     held, out = 0.0, []  # held: the sum of c * log2(c) over the counts in the window
     for i, new in enumerate(run):
+        if i >= size:
+            c = counts[run[i - size]]
+            counts[run[i - size]] = c - 1
+            held += _TERM[c - 1] - _TERM[c]
         c = counts[new] = counts.get(new, 0) + 1
         held += _TERM[c] - _TERM[c - 1]
-        if i >= WINDOW:
-            c = counts[run[i - WINDOW]]
-            counts[run[i - WINDOW]] = c - 1
-            held += _TERM[c - 1] - _TERM[c]
-        if i >= WINDOW - 1 and math.log2(WINDOW) - held / WINDOW >= limit:
-            start = i - WINDOW + 1
+        if i >= size - 1 and math.log2(size) - held / size >= limit:
+            start = i - size + 1
             if out and start <= out[-1][1]:
                 out[-1] = out[-1][0], i + 1
             else:
@@ -75,15 +80,22 @@ def find(text: str) -> list[tuple[str, int, int]]:
     for kind, form, words, group, least in FORMS:
         if not words or any(w in low for w in words):
             spans += [(kind, m.start(), m.end()) for m in form.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = list(spans)
+    known = sorted((start, end) for _, start, end in spans)
+    next_known, known_end = 0, 0  # known_end: the furthest end of known forms that begin before the stretch
     for m in CANDIDATE.finditer(text):
         if not ALLOWED.fullmatch(m[0]):
             examples = [e.span() for e in EXAMPLE.finditer(m[0])]
+            next_example = 0
             for a, b in high_entropy(m[0]):
-                if any(s < b and a < e for s, e in examples):
+                while next_example < len(examples) and examples[next_example][1] <= a:
+                    next_example += 1
+                if next_example < len(examples) and examples[next_example][0] < b:
                     continue
                 a, b = a + m.start(), b + m.start()
-                if not any(s <= a and b <= e for _, s, e in known):
+                while next_known < len(known) and known[next_known][0] <= a:
+                    known_end = max(known_end, known[next_known][1])
+                    next_known += 1
+                if known_end < b:
                     spans.append(("entropy", a, b))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
