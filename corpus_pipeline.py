@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.llm import curriculum, decontaminate, language, near_duplicates, token_files
 from ludex.llm.queries import SCHEDULES, TOKENIZER
@@ -16,8 +17,8 @@ from ludex.session import read_table, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters; all others count as one of the labelled languages and stay."""
-    return language.keep_known(docs, language.fit(docs))
+    """Drop documents without letters, and letters in no order."""
+    return language.keep_known(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +37,14 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents as token-id files and read them back."""
+    """Write the documents as token-id files in training order and read them back.
+
+    The order is that of the files which the mix has written; ``start`` tells each document's place.
+    """
     path = work_dir(spark, "corpus-tokens")
-    token_files.write(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    return token_files.read(spark, path, ("doc_id", "lang", "source", "n_tokens", "ids"))
+    placed = docs.select("*", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
+    token_files.write(placed, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=("mix_file", "mix_row"))
+    return token_files.read(spark, path, ("doc_id", "lang", "source", "start", "n_tokens", "ids"))
 
 
 STAGES = [
