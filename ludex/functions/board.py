@@ -30,6 +30,12 @@ def has_line(mask: Column) -> Column:
     return reduce(lambda a, b: a | b, [(mask.bitwiseAND(F.lit(m)) == F.lit(m)) for m in LINE_MASKS])
 
 
+def line_on_board(board: Column, mark: str) -> Column:
+    """True when ``mark`` has one of the eight lines on a board."""
+    at = lambda cell: F.substring(board, cell + 1, 1) == F.lit(mark)
+    return reduce(lambda a, b: a | b, [at(a) & at(b) & at(c) for a, b, c in LINES])
+
+
 def board_from_masks(x_mask: Column, o_mask: Column) -> Column:
     """Render two masks as a board string."""
     cells = [

@@ -10,6 +10,8 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +122,22 @@ def solve(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def continuations(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """All positions that can follow from ``start`` (``node``), and the ``edges`` between them.
+
+    ``expand`` takes positions and returns their moves as ``src``, ``action`` and ``dst``. Each round
+    expands only the positions that the round before has found first, until none is new.
+    """
+    frontier = seen = _cut(start.select("node").distinct())
+    edges = None
+    while frontier.limit(1).count():
+        moves = _cut(expand(frontier).select("src", "action", "dst"))
+        edges = moves if edges is None else edges.union(moves)
+        frontier = _cut(moves.select(F.col("dst").alias("node")).distinct().join(seen, "node", "left_anti"))
+        seen = seen.union(frontier)
+    return seen, edges if edges is not None else expand(frontier).select("src", "action", "dst")
+
+
 def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Fewest edges from any root (a node without incoming edges) to every node, by
     breadth-first rounds; null for nodes no root reaches. Adds parent and child counts."""

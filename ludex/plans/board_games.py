@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.time import seconds_between, utc_date, utc_hour_bucket
+from ludex.operators import patterns
 from ludex.operators import replay as rp
 from ludex.operators.episodes import legal_moves as expand_legal_moves
 from ludex.operators.episodes import scoreboard as running_scoreboard, win_streaks
 from ludex.operators.episodes import state_values_of_finished, transitions_of_finished
 from ludex.operators.ordered import gap_sessions
+from ludex.operators.perfect_play import graded_moves
 from ludex.session import read_table, work_dir
 from ludex.sources.fs import has_parquet
 
@@ -38,6 +40,15 @@ def replay_moves(spark: SparkSession, folder: str) -> DataFrame:
     return rp.replay_moves(moves_of(spark, folder))
 
 
+def review_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted move graded against perfect play: the value of the position before and after it,
+    the best cell, and whether the move was a mistake."""
+    moves = _clicks(spark, folder).filter("accepted")
+    columns = ["game_id", F.col("ply").cast("int").alias("ply"), "player_id", "mark", F.col("cell").cast("int").alias("cell")]
+    graded = graded_moves(moves.select(*columns, "board_before", "board_after"))
+    return graded.select("game_id", "ply", "player_id", "mark", "cell", "value_before", "value_after", "best_cell", "mistake")
+
+
 def game_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome, O-side result, final board and end time of every logged game."""
     return rp.game_outcomes(moves_of(spark, folder))
@@ -255,6 +266,35 @@ def append_pattern_history(spark: SparkSession, folder: str, history: str | None
     return spark.read.schema("game_id bigint, pattern array<int>").parquet(path)
 
 
+def predict_next_move(spark: SparkSession, folder: str, history: str | None = None, min_matches: int = patterns.MIN_MATCHES) -> DataFrame:
+    """The likeliest next move at every open position of the log, from the stored move patterns."""
+    stored = append_pattern_history(spark, folder, history)
+    games = _clicks(spark, folder).groupBy("game_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("accepted"), F.struct("ply", "cell")))).alias("played"), F.max("ends_game").alias("over")
+    )
+    games = games.select(F.transform("played", lambda m: m["cell"]).alias("pattern"), "over")
+    last_open = F.size("pattern") - F.col("over").cast("int")
+    start = spark.createDataFrame([("",)], "moves string")
+    positions = patterns.beginnings(games, most=last_open).union(start).distinct()
+    return patterns.predict_next(positions, stored, min_matches)
+
+
+def player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the players who first came in a week (of either game, Monday to Sunday, UTC), how many are active
+    in each later week, up to the last week with any activity."""
+    week = lambda ts: F.trunc(utc_date(F.col(ts)), "week").alias("week")
+    word_games = read_table(spark, folder, "word_games")
+    active = moves_of(spark, folder).select("player_id", week("ts")).union(word_games.select("player_id", week("started_at"))).distinct()
+    came = active.withColumn("first_week", F.min("week").over(Window.partitionBy("player_id")))
+    counts = came.groupBy("first_week", "week").agg(F.count("*").alias("active"))
+    # One row for each pair of weeks from here on.
+    last = F.max("week").over(Window.partitionBy())
+    cohorts = counts.withColumn("last", last).where("week = first_week").select("first_week", F.col("active").alias("players"), F.explode(F.expr("sequence(first_week, last, interval 7 days)")).alias("week"))
+    weeks = cohorts.join(counts, ["first_week", "week"], "left").withColumn("active", F.coalesce("active", F.lit(0)).cast("long"))
+    later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    return weeks.select("first_week", later, "players", "active", (F.col("active") / F.col("players")).alias("share"))
+
+
 def approx_daily_players(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct players per UTC day, from one sketch for each day."""
     players = F.hll_sketch_estimate(F.hll_sketch_agg("player_id", SKETCH_BITS)).cast("double")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ludex.functions.time import utc_date
 from ludex.operators import replay as rp
 from ludex.operators.episodes import merge_state_values, state_values_of_finished, transitions_of_finished
+from ludex.operators.perfect_play import policy_quality
 from ludex.operators.qlearning import q_learning
 from ludex.operators.values import empty_value_files, greedy_policy as policy_from_q, parse_value_files
 from ludex.session import read_table, work_dir
@@ -82,3 +83,11 @@ def learn_q_table_before(spark: SparkSession, folder: str) -> DataFrame:
     """Q-learning keyed by the board before each move, from an empty table, so the result
     can drive ``greedy_policy``."""
     return q_learning(transitions_of_finished(_finished(spark, folder), "before"), None, keep_untouched=False)
+
+
+def evaluate_learned_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the moves that a Q table learned from the log advises to O match perfect play, by the
+    number of taken cells."""
+    plies = rp.classify_clicks(read_table(spark, folder, "game_moves")).filter(F.col("accepted") & (F.col("mark") == "O"))
+    advice = policy_from_q(plies.select(F.col("board_before").alias("state")), learn_q_table_before(spark, folder))
+    return policy_quality(advice.checkpoint())

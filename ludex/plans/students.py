@@ -18,7 +18,7 @@ from ludex.functions.time import utc_date
 from ludex.operators import features as ft
 from ludex.operators import models as md
 from ludex.operators import profile as pf
-from ludex.session import dataset_dir, read_table, work_dir
+from ludex.session import checkpoint_dir, dataset_dir, read_table, work_dir
 
 SOURCE = "source_file"
 MODEL_EXCLUDE = ["record_id", "student_code", "remarks", "final_grade", "passed"]
@@ -55,6 +55,36 @@ def score_trends(spark: SparkSession, folder: str) -> DataFrame:
     return months.withColumn("change", F.col("mean_score") - earlier)
 
 
+def dated_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, ft.Roles]:
+    """Complete rows of the score model whose score has a date, with its ``month`` (UTC), and the model's roles."""
+    df = records(spark, folder)
+    roles = model_roles(df.schema)
+    dates = read_table(spark, folder, "score_dates").filter(F.col("scored_at").isNotNull())
+    months = dates.select("record_id", F.trunc(utc_date(F.col("scored_at")), "month").alias("month"))
+    return ft.complete_rows(df, roles).join(months, "record_id").select("month", *roles.features, roles.target), roles
+
+
+def backtest_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the score forest predicts each month from all earlier ones.
+
+    One row for each month but the first, with the forest's mean absolute error, that of always
+    predicting the mean training score, and the forest's mean error with its sign.
+    """
+    checkpoint_dir(spark)
+    rows, roles = dated_scores(spark, folder)
+    rows = rows.checkpoint()
+    counts = {r.month: r.n for r in rows.groupBy("month").agg(F.count("*").alias("n")).orderBy("month").collect()}
+    schema, tested = "month date, n_train bigint, n_test bigint, mae double, baseline_mae double, bias double", []
+    for month in list(counts)[1:]:
+        earlier = rows.where(F.col("month") < F.lit(month)).drop("month")
+        mean = earlier.agg(F.avg(roles.target)).first()[0]
+        error = F.col("prediction") - F.col(roles.target)
+        scored = md.predict(md.fit(earlier, roles, task="regression"), rows.where(F.col("month") == F.lit(month)))
+        figures = scored.agg(F.avg(F.abs(error)), F.avg(F.abs(F.col(roles.target) - mean)), F.avg(error)).first()
+        tested.append((month, sum(n for m, n in counts.items() if m < month), counts[month], *figures))
+    return spark.createDataFrame(tested, schema)
+
+
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Role of every column (target, numeric, categorical, source, excluded) from the schema."""
     schema = records(spark, folder).schema
