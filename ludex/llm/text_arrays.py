@@ -7,6 +7,7 @@ handled by a few array operations instead of one Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def give_back() -> None:
+    """Return freed memory to the system, because Python workers live on after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text, one row at least."""
     for batch in batches:
@@ -38,7 +47,7 @@ def slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[
             end = max(at + 1, int(np.searchsorted(sizes, before + limit, "right")))
             yield batch.slice(at, end - at)
             at = end
-    pa.default_memory_pool().release_unused()  # workers live on after a task
+    give_back()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

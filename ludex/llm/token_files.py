@@ -37,6 +37,13 @@ LAYOUT = {
 }
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """One hash for each word; 0 for the empty one that white space around a text gives."""
+    out = np.zeros(len(words), np.uint64)
+    out[pc.not_equal(words, "").to_numpy(zero_copy_only=False)] = word_hashes(words, exact=True)[0]
+    return out
+
+
 class WordEncoder:
     """Encodes texts through their different words.
 
@@ -54,8 +61,20 @@ class WordEncoder:
         self.by_word = self._encode(["a b", "a", "b"])[1].tolist() == [*self._encode(["a", "b"])[1]] * 2
         self.folds = (n := self.tokenizer.normalizer) is not None and n.normalize_str("Aa Z") == "aa z"
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ends = self._ends()
         self._forget()
 
+    def _ends(self) -> dict[str, int]:
+        """The ids of signs that the tokenizer takes on their own after a letter; empty unless it does so with all."""
+        split = self.tokenizer.pre_tokenizer
+        ids = {sign: self._encode([sign])[1].tolist() for sign in ",."}
+        alone = split is not None and all(
+            len(split.pre_tokenize_str(word + sign)) == 2 and self._encode([word + sign])[1].tolist() == self._encode([word])[1].tolist() + ids[sign]
+            for sign in ids
+            for word in ("word", "é", "漢")
+        )
+        return {sign: n[0] for sign, n in ids.items()} if alone and all(len(n) == 1 for n in ids.values()) else {}
+
     def _forget(self) -> None:
         self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted by hash
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
@@ -74,15 +93,45 @@ class WordEncoder:
                 return np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]]), np.delete(ids, marks)
         return self._encode(words)
 
-    def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            starts, ids = self._encode_words(words.slice(at, WORDS_AT_ONCE).to_pylist())
-            self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
-            self.ids = np.concatenate([self.ids, ids])
+    def _add(self, hashes: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the ids of words that aren't known yet."""
         order = np.argsort(hashes)
         at = np.searchsorted(self.hashes, hashes[order])
         self.places = np.insert(self.places, at, len(self.places) + order)
         self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of these known words begin (one more than words), and all their ids."""
+        lengths = np.diff(self.starts)[words]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return ends, self.ids[np.arange(ends[-1]) + np.repeat(self.starts[words] - ends[:-1], lengths)]
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
+        """Encode new words and keep their ids."""
+        starts, ids, size = [np.zeros(1, np.int64)], [], 0
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            more, new = self._encode_words(words.slice(at, WORDS_AT_ONCE).to_pylist())
+            starts.append(size + more[1:])
+            ids.append(new)
+            size += len(new)
+        self._add(hashes, np.concatenate(starts), np.concatenate(ids))
+
+    def _learn_in_parts(self, words: pa.Array, hashes: np.ndarray) -> None:
+        """The same, but what stands before a comma or full stop at a word's end is encoded as a word of its own."""
+        cores = pc.replace_substring_regex(words, r"(\pL)[.,]$", r"\1")
+        cut = pc.not_equal(cores, words).to_numpy(zero_copy_only=False)
+        signs = pc.utf8_slice_codeunits(words.filter(pa.array(cut)), -1).to_numpy(zero_copy_only=False)
+        cores = cores.dictionary_encode()
+        core_hashes = _hashes(cores.dictionary)
+        known, _ = self._known(core_hashes)
+        if not known.all():
+            self._learn(cores.dictionary.filter(pa.array(~known)), core_hashes[~known])
+        if cut.any():
+            starts, ids = self._look_up(self._known(core_hashes)[1][cores.indices.to_numpy()[cut]])
+            numbers = np.select([signs == sign for sign in self.ends], list(self.ends.values()))
+            self._add(hashes[cut], starts + np.arange(len(starts)), np.insert(ids, starts[1:], numbers))
 
     def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are known, and their number in the order in which they were learned."""
@@ -104,20 +153,15 @@ class WordEncoder:
             texts = pc.if_else(fold, low, texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        # White space around a text gives empty words, which have no ids; all others are one word.
-        solid = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)
-        hashes = np.zeros(len(solid), np.uint64)
-        hashes[solid] = word_hashes(words.dictionary, exact=True)[0]
+        hashes = _hashes(words.dictionary)
         known, _ = self._known(hashes)
         if (~known).sum() + len(self.hashes) > KNOWN_WORDS:
             self._forget()
             known[:] = False
         if not known.all():
-            self._learn(words.dictionary.filter(pa.array(~known)), hashes[~known])
-        at = self._known(hashes)[1][words.indices.to_numpy()]
-        lengths = np.diff(self.starts)[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], lengths)]
+            learn = self._learn_in_parts if self.ends else self._learn
+            learn(words.dictionary.filter(pa.array(~known)), hashes[~known])
+        ends, ids = self._look_up(self._known(hashes)[1][words.indices.to_numpy()])
         return ends[split.offsets.to_numpy() - split.offsets[0].as_py()], ids
 
 
