@@ -10,12 +10,13 @@ updates at ply p + 1, and the plies can be solved from the last to the first:
 1. For ply p, join each step to ``v_before`` of the same game's step at ply p + 1 and form
    its target ``r + gamma * m``. Targets of one ply are then fixed.
 2. For a fixed (state, action) the updates are affine, ``q -> (1 - alpha) q + alpha t``, so
-   any run of them is summarised by a count and an offset. Rows are split into chunks by
-   the hour their game ended (monotone with game order); each (state, action, chunk) is
+   any run of them is summarised by a count and an offset. Games are split in their order into
+   chunks of about ``GAMES_PER_CHUNK``; each (state, action, chunk) is
    summarised on the JVM, the summaries are composed per state in chunk order, and each
    (state, chunk) is then scanned from its exact start values to emit ``v_before``.
 
-No task holds more than one chunk of one state, however many games share an opening.
+No task holds more than one chunk of one state, however many games share an opening or end
+in the same hour. Steps are stored by ply, so a round reads only its own.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.time import utc_hour_bucket
-from ludex.session import checkpoint_dir
+from ludex.session import checkpoint_dir, work_dir
 
 ALPHA = 0.1
 GAMMA = 0.9
+GAMES_PER_CHUNK = 50_000
 
 _START_SCHEMA = "state string, chunk long, start_actions array<int>, start_q array<double>"
 _VBEFORE_SCHEMA = "game_id long, v_before double"
@@ -94,6 +95,16 @@ def _scan_chunks(alpha: float):
     return run
 
 
+def _with_chunks(steps: DataFrame) -> DataFrame:
+    """``steps`` with their game's ``chunk``: equal shares of the games in (ended_at, game_id) order."""
+    games = steps.groupBy("game_id").agg(F.first("ended_at").alias("ended_at"))
+    n = -(-games.count() // GAMES_PER_CHUNK)
+    if n <= 1:
+        return steps.withColumn("chunk", F.lit(0).cast("long"))
+    chunks = games.repartitionByRange(n, "ended_at", "game_id").select("game_id", F.spark_partition_id().cast("long").alias("chunk"))
+    return steps.join(chunks.checkpoint(), "game_id")
+
+
 def q_learning(
     steps: DataFrame,
     prior: DataFrame | None = None,
@@ -114,8 +125,11 @@ def q_learning(
     steps = steps.select(
         "game_id", F.col("ply").cast("int"), "state", F.col("action").cast("int"), F.col("reward").cast("double"),
         "next_state", "ended_at",
-    ).withColumn("chunk", utc_hour_bucket(F.col("ended_at")))
-    steps = steps.checkpoint(eager=True)
+    ).checkpoint(eager=True)
+    steps = _with_chunks(steps)
+    path = work_dir(spark, "q_steps")
+    steps.write.partitionBy("ply").parquet(path)
+    steps = spark.read.schema(steps.schema).parquet(path)
     mixed = steps.groupBy("state").agg(F.countDistinct("ply").alias("k")).filter(F.col("k") > 1).limit(1).count()
     if mixed:
         raise ValueError("a state occurs at more than one ply; add the step number to the state")

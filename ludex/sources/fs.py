@@ -24,3 +24,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a written Parquet table (its commit marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder, in order; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
