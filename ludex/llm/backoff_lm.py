@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.packed import pack, ranges, steps, unpack
-from ludex.llm.text_arrays import give_back, ngrams, totals, word_hashes
+from ludex.llm.text_arrays import ngrams, totals, word_hashes
 from ludex.session import checkpoint_dir, ship_package
 
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 10 << 20
 #: Bits of an n-gram's hash. Shorter hashes are less to move; with ten trillion different n-grams
 #: about one in 7,000 would still share its hash with another.
 HASH_BITS = 56
@@ -42,7 +42,6 @@ def _exploded(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
 
 def _ask(order: int, shards: int):
     def count(table: pa.Table) -> pa.Table:
-        give_back()  # what the last group has left
         group = table["group"][0].as_py()
         words, offsets = word_hashes(table["text"].combine_chunks())
         rows = {"n": [], "shard": [], "group": [], "grams": [], "counts": []}
@@ -57,7 +56,6 @@ def _ask(order: int, shards: int):
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    give_back()
     parts = [np.cumsum(unpack(x)) for x in table["grams"]]
     _, at = np.unique(np.concatenate(parts), return_inverse=True)
     counts = np.bincount(at, np.concatenate([unpack(x) for x in table["counts"]]))[at].astype(np.uint64)
@@ -68,7 +66,6 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 def _score(order: int, backoff: float, least: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        give_back()
         words, offsets = word_hashes(docs["text"].combine_chunks())
         answers = answers.sort_by([("n", "ascending"), ("shard", "ascending")])
         place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))

@@ -22,8 +22,8 @@ from ludex.llm.text_arrays import slices, word_hashes
 from ludex.session import ship_package
 
 END_ID = 1
-SLICE_BYTES = 2 << 20
-KNOWN_WORDS = 1_000_000
+SLICE_BYTES = 4 << 20
+KNOWN_WORDS = 2_000_000
 WORDS_AT_ONCE = 4_000
 #: Stands between words that are encoded together; a control character that texts hardly hold.
 MARK = "\x01"
@@ -60,7 +60,8 @@ class WordEncoder:
         self.mark = mark[0] if len(mark) == 1 else None
         self.by_word = self._encode(["a b", "a", "b"])[1].tolist() == [*self._encode(["a", "b"])[1]] * 2
         self.folds = (n := self.tokenizer.normalizer) is not None and n.normalize_str("Aa Z") == "aa z"
-        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [os.path.commonprefix(names)] if os.path.commonprefix(names) else names
         self.ends = self._ends()
         self._forget()
 
@@ -137,7 +138,9 @@ class WordEncoder:
         """Which words are known, and their number in the order in which they were learned."""
         if not len(self.hashes):
             return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        order, at = np.argsort(hashes), np.zeros(len(hashes), np.int64)
+        at[order] = np.searchsorted(self.hashes, hashes[order])  # in order, so that neighbours are in the cache
+        at = np.minimum(at, len(self.hashes) - 1)
         return self.hashes[at] == hashes, self.places[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
