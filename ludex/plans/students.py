@@ -18,6 +18,7 @@ from ludex.functions.time import utc_date
 from ludex.operators import features as ft
 from ludex.operators import models as md
 from ludex.operators import profile as pf
+from ludex.operators.drift import feature_drift
 from ludex.session import checkpoint_dir, dataset_dir, read_table, work_dir
 
 SOURCE = "source_file"
@@ -187,6 +188,13 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return pf.approx_column_profile(records(spark, folder))
 
 
+def report_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each file's features are from the rows that the score model was trained on."""
+    checkpoint_dir(spark)
+    df = records(spark, folder)
+    return feature_drift(df, model_roles(df.schema), SOURCE).withColumnRenamed("source", SOURCE)
+
+
 def student_bundle(spark: SparkSession, folder: str, bundle: str | None = None, retrain: bool = False) -> md.Bundle:
     df = records(spark, folder)
     return md.train_or_load(spark, df, model_roles(df.schema), bundle or dataset_dir(spark, "student_model", folder), retrain)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.board import LINES
 from ludex.operators import patterns
-from ludex.operators.words import classify_guesses, next_letters
+from ludex.operators.words import classify_guesses, next_letters, word_difficulty
 from ludex.plans import board_games, learning, students, word_games
 
 
@@ -121,6 +121,23 @@ def test_next_letter_advice_covers_open_games(spark, sf001):
     assert {r.game_id for r in got} == still_open and all(r.n_words >= max(1, r.n_with_letter) for r in got)
 
 
+def test_word_difficulty(spark, sf01):
+    rows = word_games.predict_word_difficulty(spark, sf01).collect()
+    finished, won = sum(r.n_finished for r in rows), sum(r.n_won for r in rows)
+    error = sum(r.n_won * (1 - r.win_chance) ** 2 + (r.n_finished - r.n_won) * r.win_chance**2 for r in rows) / finished
+    assert error < won / finished * (1 - won / finished) and all(0 <= r.win_chance <= 1 for r in rows)
+
+    def chances(status):
+        games = [("ABC", "won"), ("DEF", "lost"), ("X-Y", "lost"), ("NEW", status), ("NEW", "won")]
+        found = word_difficulty(spark.createDataFrame(games, "secret string, status string"), spark.createDataFrame([("UNSEEN",), ("ABC",)], "word string"))
+        return {r.word: r.win_chance for r in found.collect()}
+
+    before, after = chances("won"), chances("lost")
+    assert before["NEW"] == after["NEW"] and before["ABC"] > after["ABC"] and set(before) == {"ABC", "DEF", "X-Y", "NEW", "UNSEEN"}
+    alone = word_difficulty(spark.createDataFrame([("ABC", "won")], "secret string, status string"), spark.createDataFrame([], "word string"))
+    assert alone.first().win_chance is None
+
+
 def test_player_retention(spark, sf001):
     weeks = defaultdict(set)
     for table, column in (("game_moves", "ts"), ("word_games", "started_at")):
