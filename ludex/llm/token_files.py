@@ -44,6 +44,13 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return out
 
 
+def _gather(starts: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids picked from others, in the order of ``at``: where each begins (one more than lists), and all ids."""
+    lengths = starts[at + 1] - starts[at]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ends, ids[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], lengths)]
+
+
 class WordEncoder:
     """Encodes texts through their different words.
 
@@ -103,12 +110,6 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
         self.ids = np.concatenate([self.ids, ids])
 
-    def _look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each of these known words begin (one more than words), and all their ids."""
-        lengths = np.diff(self.starts)[words]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return ends, self.ids[np.arange(ends[-1]) + np.repeat(self.starts[words] - ends[:-1], lengths)]
-
     def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
         """Encode new words and keep their ids."""
         starts, ids, size = [np.zeros(1, np.int64)], [], 0
@@ -130,7 +131,7 @@ class WordEncoder:
         if not known.all():
             self._learn(cores.dictionary.filter(pa.array(~known)), core_hashes[~known])
         if cut.any():
-            starts, ids = self._look_up(self._known(core_hashes)[1][cores.indices.to_numpy()[cut]])
+            starts, ids = _gather(self.starts, self.ids, self._known(core_hashes)[1][cores.indices.to_numpy()[cut]])
             numbers = np.select([signs == sign for sign in self.ends], list(self.ends.values()))
             self._add(hashes[cut], starts + np.arange(len(starts)), np.insert(ids, starts[1:], numbers))
 
@@ -164,7 +165,8 @@ class WordEncoder:
         if not known.all():
             learn = self._learn_in_parts if self.ends else self._learn
             learn(words.dictionary.filter(pa.array(~known)), hashes[~known])
-        ends, ids = self._look_up(self._known(hashes)[1][words.indices.to_numpy()])
+        own = _gather(self.starts, self.ids, self._known(hashes)[1])  # few enough to stay in the cache
+        ends, ids = _gather(*own, words.indices.to_numpy())
         return ends[split.offsets.to_numpy() - split.offsets[0].as_py()], ids
 
 
