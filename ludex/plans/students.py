@@ -19,6 +19,7 @@ from ludex.operators import features as ft
 from ludex.operators import models as md
 from ludex.operators import profile as pf
 from ludex.operators.drift import feature_drift
+from ludex.operators.importance import shuffled_errors
 from ludex.session import checkpoint_dir, dataset_dir, read_table, work_dir
 
 SOURCE = "source_file"
@@ -86,6 +87,48 @@ def backtest_score_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(tested, schema)
 
 
+def rank_score_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the score forest relies on each feature for students that it has not seen.
+
+    The forest learns from all months but the last and is tested on that one, with one feature's
+    values dealt out anew at a time: the more its error grows, the more the feature matters.
+    """
+    checkpoint_dir(spark)
+    rows, roles = dated_scores(spark, folder)
+    rows = rows.checkpoint()
+    first, last = rows.agg(F.min("month"), F.max("month")).first()
+    if first == last:
+        return spark.createDataFrame([], "feature string, mae double, mae_shuffled double, importance double, rank int")
+    model = md.fit(rows.where(F.col("month") < F.lit(last)).drop("month"), roles, task="regression")
+    errors = shuffled_errors(model, rows.where(F.col("month") == F.lit(last)).drop("month"))
+    return errors.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
+def compare_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score of each school beside what a forest trained on all other schools expects of its students.
+
+    Spellings of a school that differ in case or outer white space count as one.
+    """
+    checkpoint_dir(spark)
+    df = records(spark, folder)
+    roles = model_roles(df.schema)
+    complete = ft.complete_rows(df, roles).withColumn("school", F.lower(strip_space(F.col("school"))))
+    rows = complete.select(*roles.features, roles.target).checkpoint()
+    roles = ft.Roles(roles.target, roles.numeric, [c for c in roles.categorical if c != "school"], roles.source)
+    score, expected, compared = F.col(roles.target), F.col("prediction"), []
+    schools = rows.groupBy("school").agg(F.count("*").alias("n"), F.avg(score).alias("mean")).orderBy("school").collect()
+    for school, n, mean in schools:
+        figures = (None,) * 4
+        if len(schools) > 1:
+            others = rows.where(F.col("school") != school)
+            usual = others.agg(F.avg(score)).first()[0]
+            scored = md.predict(md.fit(others, roles, task="regression"), rows.where(F.col("school") == school))
+            figures = scored.agg(F.avg(expected), F.avg(score) - F.avg(expected), F.avg(F.abs(score - expected)), F.avg(F.abs(score - usual))).first()
+        compared.append((school, n, mean, *figures))
+    columns = "school string, n bigint, mean_score double, mean_expected double, difference double, mae double, baseline_mae double"
+    return spark.createDataFrame(compared, columns)
+
+
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Role of every column (target, numeric, categorical, source, excluded) from the schema."""
     schema = records(spark, folder).schema
