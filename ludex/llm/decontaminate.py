@@ -1,9 +1,11 @@
-"""Benchmark decontamination: shared word n-grams find candidate passages, alignment scores them.
+"""Benchmark decontamination: rare word n-grams find candidate passages, alignment scores them.
 
-Every run of ``SEED`` words of a test item is a seed, however common it is: a widely copied item
-makes its own words common. A passage around a seed that lacks too many of the item's words to
-reach the threshold is passed over. The others are aligned with the item by Smith-Waterman on
-words, so copies with words replaced, added or left out still score high.
+At every place of a test item the shortest run of words that is rare in the documents is a seed,
+from ``SEED`` words on, so usual phrases don't pair a document with many items. A run that stays
+common up to ``LONGEST`` words is no phrase but a widely copied item, and its first ``SEED`` words
+are the seed. A passage around a seed that lacks too many of the item's words to reach the
+threshold is passed over. The others are aligned with the item by Smith-Waterman on words, so
+copies with words replaced, added or left out still score high.
 
 The test items are sent to every task. Where they are larger than ``MAX_ITEM_BYTES``, they are
 taken in blocks of that size, each with its own pass over the documents.
@@ -19,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.text_arrays import ngrams, slices, word_hashes
-from ludex.session import ship_package
+from ludex.session import checkpoint_dir, ship_package
 
-SEED = 3
+SEED, LONGEST = 3, 6
+#: A run is common if it makes up more than this share of all runs, and occurs more often than ``FEW`` times.
+COMMON, FEW = 1e-5, 100
 MATCH, MISMATCH, GAP = 2, -1, 1
 MAX_ITEM_BYTES = 16 << 20
 _FILTER_BITS = 22
@@ -70,15 +74,49 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - length, end
 
 
-def _seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The items' n-grams: sorted hashes with each one's item and place.
+def _runs(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``n`` words: its hash, its text and its place there."""
+    grams, starts = ngrams(words, offsets, n)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
+    return grams, text, np.arange(len(grams)) - starts[text]
 
-    Where an item repeats an n-gram, the first and the last place stand for all, because the
+
+def _common_runs(docs: DataFrame, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hashes of the items' runs that are common in ``docs``; at most 1 / ``COMMON`` for each length."""
+    keys = np.unique(np.concatenate([_runs(words, offsets, n)[0] for n in range(SEED, LONGEST + 1)]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, times, total = _Lookup(keys), np.zeros(len(keys), np.int64), 0
+        for part in slices(batches):
+            text, starts = word_hashes(part["text"])
+            total += len(text)
+            for n in range(SEED, LONGEST + 1):
+                times += np.bincount(lookup.find(ngrams(text, starts, n)[0])[1], minlength=len(keys))
+        met = np.flatnonzero(times)
+        yield pa.record_batch({"run": pa.array([None, *keys[met].view(np.int64).tolist()], pa.int64()), "n": np.append(total, times[met])})
+
+    counts = docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).checkpoint()
+    total = (counts.where("run is null").first() or (None, 0))[1]
+    common = counts.where(F.col("run").isNotNull() & (F.col("n") > max(FEW, COMMON * total))).select("run").toArrow()
+    return np.sort(common["run"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _seeds(words: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' seeds: sorted hashes with each one's item and place.
+
+    Where an item repeats a seed, the first and the last place stand for all, because the
     passages that they point to overlap.
     """
-    grams, starts = ngrams(words, offsets, SEED)
-    item = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
-    place = np.arange(len(grams)) - starts[item]
+    grams, item, place = _runs(words, offsets, SEED)
+    seed_of = np.full(len(words) + 1, -1)  # for the words that begin a common run, its index
+    usual = np.flatnonzero(np.isin(grams, common))
+    seed_of[offsets[item[usual]] + place[usual]] = usual
+    for n in range(SEED + 1, LONGEST + 1):
+        longer, text, at = _runs(words, offsets, n)
+        begin = offsets[text] + at
+        rare = (seed_of[begin] >= 0) & ~np.isin(longer, common)
+        grams[seed_of[begin[rare]]] = longer[rare]
+        seed_of[begin[rare]] = -1
     order = np.lexsort((place, item, grams))
     grams, item, place = grams[order], item[order], place[order]
     same = (grams[1:] == grams[:-1]) & (item[1:] == item[:-1])
@@ -99,19 +137,27 @@ def _blocks(sizes: np.ndarray) -> Iterator[slice]:
 def _matcher(ids: list, words: np.ndarray, offsets: np.ndarray, seeds, threshold: float):
     lengths = np.diff(offsets)
     vocabulary, word_of = np.unique(words, return_inverse=True)
+    short: dict[bytes, list[int]] = {}
+    for i in np.flatnonzero((lengths > 0) & (lengths < SEED)).tolist():
+        short.setdefault(words[offsets[i] : offsets[i + 1]].tobytes(), []).append(i)
 
     def passages(text: np.ndarray, starts: np.ndarray, lookup: _Lookup) -> Iterator[tuple[np.ndarray, ...]]:
         """Document, item, first and end word (in ``text``) of the stretches around seeds."""
         keys, item_of, place_of = seeds
-        grams, gram_starts = ngrams(text, starts, SEED)
-        hits, first = lookup.find(grams)
-        counts = np.searchsorted(keys, grams[hits], "right") - first
+        met = []
+        for n in range(SEED, LONGEST + 1):
+            grams, gram_starts = ngrams(text, starts, n)
+            hits, first = lookup.find(grams)
+            doc = np.searchsorted(gram_starts, hits, "right") - 1
+            met.append((doc, hits - gram_starts[doc], first, np.searchsorted(keys, grams[hits], "right") - first))
+        doc_of, hits, first, counts = (np.concatenate(x) for x in zip(*met))
+        order = np.lexsort((hits, doc_of))
+        doc_of, hits, first, counts = doc_of[order], hits[order], first[order], counts[order]
         for block in _blocks(counts):
             many = counts[block]
             index = np.repeat(first[block], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            at = np.repeat(hits[block], many)
-            doc = np.searchsorted(gram_starts, at, "right") - 1
-            item, begin = item_of[index], at - gram_starts[doc] - place_of[index]
+            doc = np.repeat(doc_of[block], many)
+            item, begin = item_of[index], np.repeat(hits[block], many) - place_of[index]
             order = np.lexsort((begin, item, doc))
             doc, item, begin = doc[order], item[order], begin[order]
             slack = lengths[item] // 2 + SEED
@@ -129,6 +175,10 @@ def _matcher(ids: list, words: np.ndarray, offsets: np.ndarray, seeds, threshold
             at, word = known.find(text)
             held = np.sort(word * len(text) + at)  # the places of each item word in turn
             found = {}
+            sizes = np.diff(starts)
+            for d in np.flatnonzero((sizes > 0) & (sizes < SEED)).tolist() if short else ():
+                for i in short.get(text[starts[d] : starts[d + 1]].tobytes(), ()):
+                    found[d, i] = 1.0, 0, int(sizes[d])
             for doc, item, low, high in passages(text, starts, lookup):
                 for block in _blocks(lengths[item]):
                     size = lengths[item[block]]
@@ -165,10 +215,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     One row for each document and item: ``doc_id``, ``item_id``, ``similarity`` (the alignment's
     score as a share of the item's own, ``threshold`` to 1) and the passage's words ``first_word``
     to ``end_word`` (from 0, end exclusive). Where a document has several such passages the best
-    one counts, then the first. Items of fewer than three words, null texts and empty tables give
-    no row; items with equal texts each give theirs.
+    one counts, then the first. An item of one or two words proves no copy inside a longer text: it
+    is found in documents that hold nothing else. Null texts and empty tables give no row; items
+    with equal texts each give theirs.
     """
     spark = docs.sparkSession
+    checkpoint_dir(spark)
     ship_package(spark)
     docs = docs.select("doc_id", "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").isNotNull())
@@ -178,9 +230,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         words, offsets = word_hashes(pa.array([r.text for r in rows], pa.string()))
-        scan = _matcher([r.item_id for r in rows], words, offsets, _seeds(words, offsets), threshold)
+        scan = _matcher([r.item_id for r in rows], words, offsets, _seeds(words, offsets, _common_runs(docs, words, offsets)), threshold)
         kind = docs.schema["doc_id"].dataType.simpleString()
         found = docs.mapInArrow(scan, f"doc_id {kind}, item_id long, similarity double, first_word long, end_word long")
+        if blocks > 1:  # one block of items at a time
+            found = found.checkpoint()
         out = found if out is None else out.unionByName(found)
     return out
 
