@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.session import ship_package
+from ludex.session import checkpoint_dir, ship_package
 
 BLOCK_QUERIES = 20_000
 LEAF = 512
@@ -162,6 +162,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256)
     part. An empty table gives no rows.
     """
     spark = vectors.sparkSession
+    checkpoint_dir(spark)
     ship_package(spark)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(F.col("vec_id").isNotNull())
     queries = vectors.where(is_query)
@@ -187,6 +188,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256)
             yield pa.record_batch({"query_id": tree.ids[row], "vec_id": best.ids[row, column], "score": best.scores[row, column]})
 
         part = vectors.mapInArrow(find, "query_id long, vec_id long, score long")
+        if blocks > 1:  # one block of queries at a time
+            part = part.checkpoint()
+            shared.destroy()
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
