@@ -82,6 +82,11 @@ def position(schedule: Column, share: Column) -> Column:
     return F.element_at(F.transform(F.array(at), inside), 1)
 
 
+def _own(column: str) -> str:
+    """The name under which a column of the documents is kept apart from those that the plan adds."""
+    return column if column in ("doc_id", "text", "source") else f"own_{column}"
+
+
 def plan(docs: DataFrame, schedules: Sequence[Sequence[float]], total: float = 1.5, seed: int = 0) -> DataFrame:
     """All rows of ``docs`` (``doc_id``, ``text``, ``source``) with their part in the mix.
 
@@ -93,7 +98,8 @@ def plan(docs: DataFrame, schedules: Sequence[Sequence[float]], total: float = 1
     ``docs`` are replaced.
     """
     added = ("size", "source_size", "target", "positions")
-    docs = docs.drop(*added)
+    names = [c for c in docs.columns if c not in added]
+    docs = docs.select(*(F.col(c).alias(_own(c)) for c in names))
     checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
@@ -115,10 +121,12 @@ def plan(docs: DataFrame, schedules: Sequence[Sequence[float]], total: float = 1
         lambda x: (x < F.col("target")) & (F.col("size") > 0),
     )
     rows = rows.withColumn("positions", F.transform(uses, lambda x: position(F.col("schedule"), x / F.col("target"))))
-    return rows.select(*docs.columns, *added)
+    return rows.select(*(F.col(_own(c)).alias(c) for c in names), *added)
 
 
 def mix(docs: DataFrame, schedules: Sequence[Sequence[float]], total: float = 1.5, seed: int = 0) -> DataFrame:
     """The documents of the mix, one row for each use, sorted by their position in training."""
-    uses = plan(docs, schedules, total, seed).select(*docs.columns, F.explode("positions").alias("_at"))
-    return uses.repartitionByRange("_at").sortWithinPartitions("_at").select(*docs.columns)
+    names = docs.columns
+    uses = plan(docs.select(*(F.col(c).alias(_own(c)) for c in names)), schedules, total, seed)
+    uses = uses.select(*(_own(c) for c in names), F.explode("positions").alias("_at")).repartitionByRange("_at").sortWithinPartitions("_at")
+    return uses.select(*(F.col(_own(c)).alias(c) for c in names))

@@ -154,11 +154,13 @@ def repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every line that repeats an earlier one taken out of its ``text``; blank lines stay."""
+    """``docs`` with every line that repeats an earlier one taken out of its ``text``; blank lines stay.
+
+    Rows that occur several times are one document, so each of them keeps the same lines."""
     first = first_lines(docs, **options).withColumn("_first", F.lit(True))
     rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).join(first, ["doc_id", "line_no"], "left")
     rows = rows.where(F.col("_first") | ~F.col("line").rlike(r"\S"))
-    texts = rows.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+    texts = rows.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("_lines"))
     joined = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")
     text = F.when(F.col("text").isNotNull(), F.coalesce(joined, F.lit("")))
     return docs.join(texts, "doc_id", "left").withColumn("text", text).select(*docs.columns)

@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, trees:
 
 
 def keep_one(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without near-duplicates: of each class only the row with the smallest ``doc_id`` stays."""
+    """``docs`` without near-duplicates: of each class only the row with the smallest ``doc_id`` stays, once."""
     found = near_duplicates(docs, **options)
     extra = found.where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
