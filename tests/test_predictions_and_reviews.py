@@ -115,6 +115,16 @@ def test_next_letters(spark):
     assert {r.game_id: tuple(r)[1:] for r in got} == want and 3 not in want
 
 
+def test_next_letters_of_a_frequent_letter_in_several_shares(spark, monkeypatch):
+    words = spark.createDataFrame([(i, i, f"A{chr(66 + i % 20)}{chr(66 + i // 20)}") for i in range(60)], "game_id long, player_id long, secret string")
+    typed = words.select("game_id", F.lit(0).alias("seq"), F.lit("A").alias("guess"), F.timestamp_seconds(F.lit(0)).alias("ts"))
+    typed = typed.union(words.where("game_id % 2 = 0").select("game_id", F.lit(1), F.lit("C"), F.timestamp_seconds(F.lit(1))))
+    found = lambda: sorted(next_letters(words, classify_guesses(words, typed)).collect())
+    whole = found()
+    monkeypatch.setattr("ludex.operators.words.PAIRS_PER_SHARE", 500)
+    assert len(whole) == 60 and found() == whole
+
+
 def test_next_letter_advice_covers_open_games(spark, sf001):
     still_open = {r.game_id for r in word_games.word_game_results(spark, sf001).where("status = 'in_progress'").collect()}
     got = word_games.next_letter_advice(spark, sf001).collect()
